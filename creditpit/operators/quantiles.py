@@ -5,8 +5,9 @@ Exact quantiles are order statistics (the value at a given rank). Spark's exact
 memory. Here a ``percentile_approx`` sketch first brackets each wanted rank between
 two values whose ranks are known to lie below and above it; only the distinct values
 inside that narrow bracket are then counted and ordered. With accuracy ``A`` the
-bracket spans about ``8 n / A`` ranks, so no task holds more than that, whatever the
-column size, and skewed values collapse through map-side aggregation.
+bracket spans about ``8 n / A`` ranks (the whole column when it has fewer than ``A``
+values), so no task holds more than ``max(A, 8 n / A)`` distinct values, and skewed
+values collapse through map-side aggregation.
 """
 
 from __future__ import annotations
@@ -50,11 +51,14 @@ def order_statistics(long: DataFrame, columns, probabilities, rank_of, accuracy:
         F.percentile_approx("value", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("b"),
     )
     grid = _grid(spark, columns, probabilities).join(sketch, "column_name", "left")
+    # Below ``accuracy`` values the sketch's rank slack is under one rank, so the whole
+    # column is the bracket; it then holds fewer than ``accuracy`` values anyway.
+    bracketed = F.col("n") >= accuracy
     brackets = grid.select(
         "column_name", "item", "probability",
         F.coalesce("n", F.lit(0)).alias("n"),
-        F.expr(f"b[item]").alias("lo"),
-        F.expr(f"b[item + {k}]").alias("hi"),
+        F.when(bracketed, F.expr("b[item]")).otherwise(F.lit(float("-inf"))).alias("lo"),
+        F.when(bracketed, F.expr(f"b[item + {k}]")).otherwise(F.lit(float("inf"))).alias("hi"),
     ).withColumn("rank", rank_of(F.col("probability"), F.col("n")))
 
     # The bracket table has one row per column and item, so broadcasting it is bounded

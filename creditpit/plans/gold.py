@@ -63,7 +63,8 @@ def training_table(gold: DataFrame, labels: DataFrame, feature_mob: int = 0) ->
     observed after origination (such as later arrears) can leak into the inputs.
     """
     lab = labels.select(D.CUSTOMER, D.LOAN, "label")
-    return gold.where(F.col("installment_num") == feature_mob).join(lab, [D.CUSTOMER, D.LOAN], "inner")
+    at_origin = gold.where(F.col("installment_num") == feature_mob)
+    return at_origin.join(lab, [D.CUSTOMER, D.LOAN], "inner").select(*gold.columns, "label")
 
 
 def dti_asof(loans: DataFrame, financials_raw: DataFrame) -> DataFrame:

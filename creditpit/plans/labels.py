@@ -102,7 +102,8 @@ def bronze_snapshots(raw: DataFrame, root: str, dates=None) -> str:
 
 def read_bronze_snapshots(spark: SparkSession, path: str, dates=None) -> DataFrame:
     """Bronze extracts as text (partition pruning on the date folders when ``dates`` is given)."""
-    df = spark.read.schema(BRONZE_SCHEMA).option("header", True).csv(path)
+    df = (spark.read.schema(BRONZE_SCHEMA).option("header", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     wanted = _dates(dates)
     if wanted is not None:
         df = df.where(F.col(DAY).isin(wanted))

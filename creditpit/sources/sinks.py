@@ -38,7 +38,7 @@ def write_snapshots(df: DataFrame, path: str, column: str = D.DATE, dates=None,
         .partitionBy(column)
     )
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = _csv_text_exact(writer)
     writer.format(fmt).save(path)
     if dates is not None:
         _empty_missing_dates(df, path, column, dates, fmt)
@@ -61,10 +61,16 @@ def _empty_missing_dates(df: DataFrame, path: str, column: str, dates, fmt: str)
             continue
         writer = empty.write.mode("overwrite")
         if fmt == "csv":
-            writer = writer.option("header", True)
+            writer = _csv_text_exact(writer)
         writer.format(fmt).save(f"{path.rstrip('/')}/{column}={d.isoformat()}")
 
 
+def _csv_text_exact(io):
+    """Header CSV that keeps every field's text as given: no trimming, nulls apart from ''."""
+    return (io.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
+
+
 def _as_date(d):
     if isinstance(d, str):
         return _dt.date.fromisoformat(d)

@@ -49,7 +49,8 @@ def read_sources(spark: SparkSession, folder: str, names=D.SOURCES) -> dict[str,
 
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column read as nullable text, as delivered."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
