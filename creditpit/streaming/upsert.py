@@ -1,0 +1,59 @@
+"""Keyed upserts into a date-partitioned Parquet table, one micro-batch at a time.
+
+Each batch rewrites only the date partitions it touches: the stored rows of those
+dates are merged with the batch's rows, the merge is checkpointed (so the write no
+longer reads the table it replaces), and the partitions are replaced with Spark's
+dynamic partition overwrite. Replaying a batch after a failure gives the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from creditpit import defaults as D
+from creditpit.operators.dedupe import dedupe
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def upsert_partitions(new: DataFrame, path: str, keys, partition: str = D.DATE,
+                      keep: str = "smallest", order_by=None) -> None:
+    """Merge ``new`` into the table at ``path`` by ``keys`` and replace the touched partitions.
+
+    ``keep='smallest'`` keeps, per key, the smallest row by ``order_by`` (default: the
+    other columns, nulls last), which makes the result independent of arrival order;
+    ``keep='newest'`` lets the batch's row replace the stored one.
+    """
+    spark = new.sparkSession
+    keys = list(keys)
+    stored = read_if_exists(spark, path)
+    merged = new
+    if stored is not None:
+        touched = new.select(partition).distinct()
+        old = stored.join(touched, partition, "left_semi").select(*new.columns)
+        if keep == "newest":
+            merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+        else:
+            merged = old.unionByName(new)
+    if keep != "newest":
+        rest = order_by or [c for c in new.columns if c not in keys]
+        merged = dedupe(merged, keys, rest)
+    merged = merged.checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def newest_per_key(df: DataFrame, keys, version: str) -> DataFrame:
+    """The row with the highest ``version`` per key."""
+    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return df.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
