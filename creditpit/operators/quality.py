@@ -83,11 +83,11 @@ def anomaly_report(tables_and_rules, warn: float = D.WARNING_RATE,
     )
 
 
-def quantile_scalars(df: DataFrame, requests, accuracy: int = 10000) -> dict[str, Column]:
-    """Exact nearest-rank quantiles as lazy scalar columns, one subquery for all requests.
+def quantile_struct(df: DataFrame, requests, accuracy: int = 10000) -> Column:
+    """Exact nearest-rank quantiles packed in one struct-valued scalar subquery.
 
-    ``requests`` maps an output name to ``(column, probability)``. Nulls are ignored; a
-    column with no values gives null.
+    ``requests`` maps an output field name to ``(column, probability)``. Nulls are
+    ignored; a column with no values gives a null field.
     """
     items = list(requests.items())
     cols = sorted({c for _, (c, _) in items})
@@ -98,8 +98,25 @@ def quantile_scalars(df: DataFrame, requests, accuracy: int = 10000) -> dict[str
                      F.col("value"))).alias(name)
         for name, (c, p) in items
     ])
-    packed = one.select(F.struct(*[name for name, _ in items]).alias("s")).scalar()
-    return {name: packed.getField(name) for name, _ in items}
+    return one.select(F.struct(*[name for name, _ in items]).alias("s")).scalar()
+
+
+def with_quantiles(df: DataFrame, requests, fit_on: DataFrame | None = None, accuracy: int = 10000,
+                   column: str = "_quantiles"):
+    """``df`` with the requested quantiles of ``fit_on`` (default ``df``) attached once.
+
+    Returns the widened DataFrame and a field column per request name. The subquery is
+    projected once, so it runs once however often the fields are used; drop ``column``
+    when done.
+    """
+    packed = quantile_struct(df if fit_on is None else fit_on, requests, accuracy)
+    return df.withColumn(column, packed), {name: F.col(column).getField(name) for name in requests}
+
+
+def quantile_scalars(df: DataFrame, requests, accuracy: int = 10000) -> dict[str, Column]:
+    """Exact nearest-rank quantiles as lazy scalar columns (one subquery per use)."""
+    packed = quantile_struct(df, requests, accuracy)
+    return {name: packed.getField(name) for name in requests}
 
 
 def impute_median(df: DataFrame, rules: dict, fit_on: DataFrame | None = None,
@@ -110,12 +127,11 @@ def impute_median(df: DataFrame, rules: dict, fit_on: DataFrame | None = None,
     over all non-null values of ``fit_on`` (default ``df``), invalid ones included; the
     result is a double. A column with no values stays null.
     """
-    source = df if fit_on is None else fit_on
-    med = quantile_scalars(source, {c: (c, 0.5) for c in rules}, accuracy)
-    return df.withColumns({
+    out, med = with_quantiles(df, {c: (c, 0.5) for c in rules}, fit_on, accuracy)
+    return out.withColumns({
         c: F.when(is_invalid(c, lo, hi), med[c]).otherwise(F.col(c)).cast("double")
         for c, (lo, hi) in rules.items()
-    })
+    }).drop("_quantiles")
 
 
 def impute_constant(df: DataFrame, column: str, value, lo=None, hi=None) -> DataFrame:
@@ -126,6 +142,8 @@ def impute_constant(df: DataFrame, column: str, value, lo=None, hi=None) -> Data
 def winsorize(df: DataFrame, column: str, upper: float = D.INCOME_CAP_PROBABILITY,
               cap: Column | None = None, accuracy: int = 10000) -> DataFrame:
     """Cap a column at its nearest-rank ``upper`` quantile; no lower cap."""
-    if cap is None:
-        cap = quantile_scalars(df, {"cap": (column, upper)}, accuracy)["cap"]
-    return df.withColumn(column, F.when(F.col(column) > cap, cap).otherwise(F.col(column)))
+    if cap is not None:
+        return df.withColumn(column, F.when(F.col(column) > cap, cap).otherwise(F.col(column)))
+    out, q = with_quantiles(df, {"cap": (column, upper)}, accuracy=accuracy)
+    return out.withColumn(column, F.when(F.col(column) > q["cap"], q["cap"]).otherwise(F.col(column))).drop(
+        "_quantiles")

@@ -50,7 +50,7 @@ def order_statistics(long: DataFrame, columns, probabilities, rank_of, accuracy:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("b"),
     )
-    grid = _grid(spark, columns, probabilities).join(sketch, "column_name", "left")
+    grid = _grid(spark, columns, probabilities).join(F.broadcast(sketch), "column_name", "left")
     # Below ``accuracy`` values the sketch's rank slack is under one rank, so the whole
     # column is the bracket; it then holds fewer than ``accuracy`` values anyway.
     bracketed = F.col("n") >= accuracy
@@ -62,30 +62,26 @@ def order_statistics(long: DataFrame, columns, probabilities, rank_of, accuracy:
     ).withColumn("rank", rank_of(F.col("probability"), F.col("n")))
 
     # The bracket table has one row per column and item, so broadcasting it is bounded
-    # by the request, not by the data.
+    # by the request, not by the data. Values below the bracket are only counted (their
+    # group key is null); values inside it are counted per distinct value.
     tagged = long.join(F.broadcast(brackets.where(F.col("n") > 0)), "column_name")
-    below = (
-        tagged.where(F.col("value") < F.col("lo"))
-        .groupBy("column_name", "item").agg(F.count(F.lit(1)).alias("below"))
+    slot = F.when(F.col("value") >= F.col("lo"), F.col("value"))
+    counted = (
+        tagged.where(F.col("value") <= F.col("hi"))
+        .groupBy("column_name", "item", "n", "rank", slot.alias("slot"))
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    inside = (
-        tagged.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy("column_name", "item", "value").agg(F.count(F.lit(1)).alias("c"))
-    )
-    w = (Window.partitionBy("column_name", "item").orderBy("value")
+    w = (Window.partitionBy("column_name", "item").orderBy(F.col("slot").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     picked = (
-        inside.join(below, ["column_name", "item"], "left")
-        .withColumn("cum", F.coalesce("below", F.lit(0)) + F.sum("c").over(w))
-        .join(F.broadcast(brackets.select("column_name", "item", "rank")), ["column_name", "item"])
-        .where(F.col("cum") >= F.col("rank"))
-        .groupBy("column_name", "item").agg(F.min("value").alias("value"))
-    )
-    return (
-        brackets.join(picked, ["column_name", "item"], "left")
-        .select("column_name", "item", "probability", "n", "rank",
-                F.when(F.col("n") > 0, F.col("value")).alias("value"))
+        counted.withColumn("cum", F.sum("c").over(w))
+        .where(F.col("slot").isNotNull() & (F.col("cum") >= F.col("rank")))
+        .groupBy("column_name", "item", "n", "rank").agg(F.min("slot").alias("value"))
     )
+    grid = _grid(spark, columns, probabilities)
+    return grid.join(picked, ["column_name", "item"], "left").select(
+        "column_name", "item", "probability", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "rank", "value")
 
 
 def nearest_rank(p: Column, n: Column) -> Column:

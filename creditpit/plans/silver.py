@@ -26,7 +26,7 @@ from creditpit.functions import (
 )
 from creditpit.operators.columns import drop_null_keys
 from creditpit.operators.dedupe import dedupe
-from creditpit.operators.quality import Rule, anomaly_report, impute_median, is_invalid, quantile_scalars
+from creditpit.operators.quality import Rule, anomaly_report, impute_median, is_invalid, with_quantiles
 from creditpit.sources.tables import read_source
 
 
@@ -96,10 +96,10 @@ def repaired_attributes(raw: DataFrame) -> DataFrame:
 def repaired_income(df: DataFrame, column: str = "Annual_Income",
                     upper: float = D.INCOME_CAP_PROBABILITY) -> DataFrame:
     """Null or negative income becomes 0; income above the p99 of all scrubbed values is capped."""
-    cap = quantile_scalars(df, {"cap": (column, upper)})["cap"]
+    out, q = with_quantiles(df, {"cap": (column, upper)})
     c = F.col(column)
-    return df.withColumn(
-        column, F.when(is_invalid(c, 0), F.lit(0.0)).when(c > cap, cap).otherwise(c))
+    return out.withColumn(
+        column, F.when(is_invalid(c, 0), F.lit(0.0)).when(c > q["cap"], q["cap"]).otherwise(c)).drop("_quantiles")
 
 
 def repaired_financials(raw: DataFrame) -> DataFrame:
@@ -107,15 +107,14 @@ def repaired_financials(raw: DataFrame) -> DataFrame:
 
     Both statistics come from one pass over all raw rows.
     """
-    s = scrubbed_financials(raw)
-    stats = quantile_scalars(s, {"median": ("Num_of_Loan", 0.5),
-                                 "cap": ("Annual_Income", D.INCOME_CAP_PROBABILITY)})
+    s, stats = with_quantiles(scrubbed_financials(raw), {
+        "median": ("Num_of_Loan", 0.5), "cap": ("Annual_Income", D.INCOME_CAP_PROBABILITY)})
     lo, hi = D.NUM_OF_LOAN_RANGE
     inc = F.col("Annual_Income")
     return s.withColumns({
         "Num_of_Loan": F.when(is_invalid("Num_of_Loan", lo, hi), stats["median"]).otherwise(F.col("Num_of_Loan")),
         "Annual_Income": F.when(is_invalid(inc, 0), F.lit(0.0)).when(inc > stats["cap"], stats["cap"]).otherwise(inc),
-    })
+    }).drop("_quantiles")
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -205,8 +204,8 @@ def clean_ssn(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def median_impute_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Invalid ages replaced by the nearest-rank median of all raw ages."""
-    s = scrubbed_attributes(read_source(spark, sf_dir, D.ATTRIBUTES))
-    med = quantile_scalars(s, {"m": ("Age", 0.5)})["m"]
+    s, q = with_quantiles(scrubbed_attributes(read_source(spark, sf_dir, D.ATTRIBUTES)), {"m": ("Age", 0.5)})
+    med = q["m"]
     lo, hi = D.AGE_RANGE
     return s.select(
         D.CUSTOMER, D.DATE, F.col("Age").alias("age"), med.cast("double").alias("median_age"),
@@ -216,8 +215,8 @@ def median_impute_age(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def median_impute_num_of_loan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Invalid loan counts replaced by the nearest-rank median of all raw counts."""
-    s = scrubbed_financials(read_source(spark, sf_dir, D.FINANCIALS))
-    med = quantile_scalars(s, {"m": ("Num_of_Loan", 0.5)})["m"]
+    s, q = with_quantiles(scrubbed_financials(read_source(spark, sf_dir, D.FINANCIALS)), {"m": ("Num_of_Loan", 0.5)})
+    med = q["m"]
     lo, hi = D.NUM_OF_LOAN_RANGE
     return s.select(
         D.CUSTOMER, D.DATE, F.col("Num_of_Loan").alias("num_raw"), med.alias("median_loans"),
@@ -227,8 +226,9 @@ def median_impute_num_of_loan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def income_repair_and_cap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing or negative incomes zeroed and the rest capped at the nearest-rank p99."""
-    s = scrubbed_financials(read_source(spark, sf_dir, D.FINANCIALS))
-    cap = quantile_scalars(s, {"cap": ("Annual_Income", D.INCOME_CAP_PROBABILITY)})["cap"]
+    s, q = with_quantiles(scrubbed_financials(read_source(spark, sf_dir, D.FINANCIALS)),
+                          {"cap": ("Annual_Income", D.INCOME_CAP_PROBABILITY)})
+    cap = q["cap"]
     inc = F.col("Annual_Income")
     return s.select(
         D.CUSTOMER, D.DATE, inc.alias("income_raw"), cap.alias("income_cap"),
