@@ -3,6 +3,12 @@
 All of them are built from Spark's own expressions and ``try_*`` casts, so they
 stay inside whole-stage code generation and give the same result whether or not
 the session runs in ANSI mode.
+
+Most delivered values are already clean, so each reader first checks with a plain
+character ``translate`` (no regular expression) whether the text holds only the
+characters a number may hold, and only then casts. For such text Spark's cast accepts
+exactly the decimal forms ``-?(d+.?d*|.d+)`` (with ``+`` too where allowed), so the
+cheap path and the pattern agree; the regular expression only runs on dirty values.
 """
 
 from __future__ import annotations
@@ -12,20 +18,23 @@ from pyspark.sql import functions as F
 
 from creditpit.functions.util import as_column
 
-# A number left after scrubbing: optional minus, then digits with at most one point.
-_SCRUBBED_NUMBER = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-# A plain decimal number as delivered: optional sign, digits, optional fraction.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-# An exact calendar date in yyyy-MM-dd form.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Characters a scrubbed number keeps, and those a plain number may hold.
+_SCRUB_KEEPS = "0123456789.-"
+_PLAIN_CHARS = "0123456789.+-"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
 
 
+def _only(c: Column, chars: str) -> Column:
+    """True when every character of the text is one of ``chars`` (the empty text included)."""
+    return F.translate(c, chars, "") == ""
+
+
 def scrub(c) -> Column:
     """Delete every character but ASCII digits, ``.`` and ``-``."""
-    return F.regexp_replace(as_column(c), r"[^0-9.\-]", "")
+    c = as_column(c)
+    return F.when(_only(c, _SCRUB_KEEPS), c).otherwise(F.regexp_replace(c, r"[^0-9.\-]", ""))
 
 
 def clean_number(c) -> Column:
@@ -34,8 +43,7 @@ def clean_number(c) -> Column:
     ``'23_'`` gives 23, ``'__10000__'`` 10000, ``'1,234.5'`` 1234.5 and ``'1e5'`` 15;
     ``'_'``, ``'.'``, ``'1.2.3'`` and ``'1-2'`` give null.
     """
-    s = scrub(c)
-    return F.when(s.rlike(_SCRUBBED_NUMBER), s.try_cast("double"))
+    return scrub(c).try_cast("double")
 
 
 def to_int(d) -> Column:
@@ -51,7 +59,8 @@ def clean_int(c) -> Column:
 
 def clean_identifier(c) -> Column:
     """Keep only ASCII digits and ``-``; junk may leave an empty string, which is not null."""
-    return F.regexp_replace(as_column(c), r"[^0-9\-]", "")
+    c = as_column(c)
+    return F.when(_only(c, "0123456789-"), c).otherwise(F.regexp_replace(c, r"[^0-9\-]", ""))
 
 
 def plain_number(c) -> Column:
@@ -60,7 +69,7 @@ def plain_number(c) -> Column:
     No scrubbing: ``'1200_'`` is null.
     """
     c = as_column(c)
-    return F.when(c.rlike(_PLAIN_NUMBER), c.try_cast("double"))
+    return F.when(_only(c, _PLAIN_CHARS), c.try_cast("double"))
 
 
 def plain_int(c) -> Column:
@@ -71,7 +80,7 @@ def plain_int(c) -> Column:
 def plain_decimal(c, precision: int = 38, scale: int = 6) -> Column:
     """A plain decimal number read exactly as a decimal, for arithmetic that must not round."""
     c = as_column(c)
-    return F.when(c.rlike(_PLAIN_NUMBER), c.try_cast(f"decimal({precision},{scale})"))
+    return F.when(_only(c, _PLAIN_CHARS), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def to_double(c) -> Column:
@@ -81,9 +90,13 @@ def to_double(c) -> Column:
 
 
 def parse_date(c) -> Column:
-    """Parse an exact ``yyyy-MM-dd`` calendar date; any other form or a bad day gives null."""
+    """Parse an exact ``yyyy-MM-dd`` calendar date; any other form or a bad day gives null.
+
+    The strict pattern needs two-digit months and days, and ten characters leave exactly
+    four for the year, so ``2024-7-1``, ``2024/07/01`` and five-digit years are null.
+    """
     c = as_column(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(F.length(c) == 10, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def time_index(c) -> Column:
