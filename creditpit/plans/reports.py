@@ -26,11 +26,16 @@ def _raw(spark, sf_dir) -> dict:
 
 
 def _silver_tables(spark, sf_dir) -> dict:
+    """The three silver tables, each built once and stored, so every statistic scans files."""
+    from creditpit.plans.layers import write_and_read
+
     return {
-        "loans": silver_loans_table(read_source(spark, sf_dir, D.LEDGER)),
-        "profile": silver_profile_table(read_source(spark, sf_dir, D.ATTRIBUTES),
-                                        read_source(spark, sf_dir, D.FINANCIALS)),
-        "clickstream": silver_clickstream_table(read_source(spark, sf_dir, D.CLICKSTREAM)),
+        "loans": write_and_read(spark, silver_loans_table(read_source(spark, sf_dir, D.LEDGER)), "silver_loan_ledger"),
+        "profile": write_and_read(spark, silver_profile_table(read_source(spark, sf_dir, D.ATTRIBUTES),
+                                                              read_source(spark, sf_dir, D.FINANCIALS)),
+                                  "silver_customer_profile"),
+        "clickstream": write_and_read(spark, silver_clickstream_table(read_source(spark, sf_dir, D.CLICKSTREAM)),
+                                      "silver_clickstream"),
     }
 
 
