@@ -1,8 +1,9 @@
 """Model operators: feature selection, vectors, customer-level split, logistic fit, AUC.
 
-Fitting and scoring use MLlib. AUC comes from MLlib's exact binary metrics
-(``numBins=0``), which sort scores across the cluster and only gather per-partition
-totals, so the curve is exact with ties counted as one half.
+Fitting uses MLlib; scoring applies the fitted coefficients as a built-in expression.
+AUC is exact (ties count one half) and computed as DataFrame aggregates with bounded
+windows, for any number of score columns in one pass; MLlib's evaluator with
+``numBins=0`` gives the same number and is kept as ``roc_auc_evaluated``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,7 +77,50 @@ def score(model, df: DataFrame, features: str = "features", keep=()) -> DataFram
                      F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
 
 
-def roc_auc(df: DataFrame, score_col: str, label: str = "label") -> DataFrame:
+def roc_auc_table(df: DataFrame, score_cols, label: str = "label", buckets: int = 128,
+                  accuracy: int = 10000) -> DataFrame:
+    """Exact AUC of each score column against a 0/1 label, all columns in one pass.
+
+    Returns ``(column_name, n, positives, negatives, auc)``. Rows with a null or NaN score
+    (or label) are left out per column; ``auc`` is null when a class is missing. AUC is the
+    chance that a positive scores above a negative, ties counting one half.
+
+    Scores collapse to distinct values with their positive and negative counts. The
+    negatives ranked below a value are a two-level prefix sum: a sketch cuts each
+    column's distinct values into ``buckets`` ranges of similar size, a window over the
+    bucket totals gives the negatives before each range, and a window within a range
+    gives the rest. No window partition holds more than one range of one column.
+    """
+    cols = list(score_cols)
+    long = df.unpivot([label], [F.col(c).cast("double").alias(c) for c in cols], "column_name", "value")
+    long = long.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col(label).isin(0, 1))
+    counts = long.groupBy("column_name", "value").agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    # One row per column with its range bounds: a broadcast bounded by the request.
+    bounds = counts.groupBy("column_name").agg(
+        F.percentile_approx("value", F.array(*[F.lit(x) for x in cuts]), accuracy).alias("bounds"))
+    tagged = counts.join(F.broadcast(bounds), "column_name").withColumn(
+        "range", F.size(F.filter("bounds", lambda b: b < F.col("value")))).drop("bounds")
+    before = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = tagged.groupBy("column_name", "range").agg(F.sum("neg").alias("range_neg")).withColumn(
+        "neg_before_range", F.coalesce(F.sum("range_neg").over(before), F.lit(0)))
+    within = (Window.partitionBy("column_name", "range").orderBy("value")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    fine = tagged.withColumn("neg_before_value", F.coalesce(F.sum("neg").over(within), F.lit(0)))
+    wins = F.col("pos").cast("double") * (
+        F.col("neg_before_range") + F.col("neg_before_value") + 0.5 * F.col("neg"))
+    per = fine.join(ranges.select("column_name", "range", "neg_before_range"), ["column_name", "range"]).groupBy(
+        "column_name").agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("w"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    pos, neg = F.coalesce("positives", F.lit(0)), F.coalesce("negatives", F.lit(0))
+    return names.join(per, "column_name", "left").select(
+        "column_name", (pos + neg).cast("bigint").alias("n"), pos.cast("bigint").alias("positives"),
+        neg.cast("bigint").alias("negatives"),
+        F.when((pos > 0) & (neg > 0), F.col("w") / (pos.cast("double") * neg)).alias("auc"))
+
+
+def roc_auc_evaluated(df: DataFrame, score_col: str, label: str = "label") -> DataFrame:
     """One row ``(auc, positives, negatives)``; AUC of the score against the label.
 
     Rows with a null or NaN score are left out; ``auc`` is null when a class is missing.
@@ -96,6 +140,11 @@ def roc_auc(df: DataFrame, score_col: str, label: str = "label") -> DataFrame:
     return spark.createDataFrame([(auc, pos, neg)], "auc double, positives bigint, negatives bigint")
 
 
+def roc_auc(df: DataFrame, score_col: str, label: str = "label") -> DataFrame:
+    """One row ``(auc, positives, negatives)``: the exact AUC of one score, computed lazily."""
+    return roc_auc_table(df, [score_col], label).select("auc", "positives", "negatives")
+
+
 def auc_verdict(auc, leakage: float = D.AUC_LEAKAGE, random: float = D.AUC_RANDOM) -> Column:
     """``possible_leakage`` above ``leakage``, ``worse_than_random`` below ``random``, else
     ``normal``; a null AUC gives null."""

@@ -21,6 +21,7 @@ from creditpit.operators.model import (
     fit_logistic,
     hash_side,
     roc_auc,
+    roc_auc_table,
     score,
 )
 from creditpit.plans.gold import silver_tables, feature_store, training_table
@@ -121,12 +122,7 @@ def model_sanity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def single_feature_leakage_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feature, its AUC alone against the label, flagging suspiciously perfect separation."""
     training = _training(spark, sf_dir)
-    rows = []
-    for c in feature_columns(training):
-        r = roc_auc(training, c).first()
-        n = r["positives"] + r["negatives"]
-        rows.append((c, n, r["auc"]))
-    out = spark.createDataFrame(rows, "column_name string, n bigint, auc double")
+    out = roc_auc_table(training, feature_columns(training)).select("column_name", "n", "auc")
     sep = F.greatest(F.col("auc"), 1 - F.col("auc"))
     return out.withColumn("separation", sep).withColumn(
         "flag", F.when(F.col("auc").isNull(), F.lit(None).cast("string"))

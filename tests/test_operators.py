@@ -97,6 +97,27 @@ def test_auc_matches_rank_sum_with_ties(spark):
     assert got.auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
 
 
+def test_auc_table_matches_brute_force_and_evaluator(spark):
+    from creditpit.operators.model import roc_auc_evaluated, roc_auc_table
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(3000):
+        y = int(rng.random() < 0.2)
+        rows.append((float(rng.randint(0, 500)) + y * 40, float(rng.randint(0, 3)), None if rng.random() < 0.1 else rng.gauss(y, 1), y))
+    df = spark.createDataFrame(rows, "a double, b double, c double, label int")
+    got = {r.column_name: r for r in roc_auc_table(df, ["a", "b", "c"], buckets=8).collect()}
+    for i, c in enumerate("abc"):
+        pairs = [(r[i], r[3]) for r in rows if r[i] is not None]
+        pos = [s for s, y in pairs if y == 1]
+        neg = sorted(s for s, y in pairs if y == 0)
+        import bisect
+        wins = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
+        assert got[c].n == len(pairs) and got[c].positives == len(pos)
+        assert got[c].auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+        assert got[c].auc == pytest.approx(roc_auc_evaluated(df, c).first().auc, abs=1e-9)
+
+
 def test_auc_is_null_without_both_classes(spark):
     df = spark.createDataFrame([(0.1, 1), (0.2, 1)], "s double, label int")
     assert roc_auc(df, "s").first().auc is None
