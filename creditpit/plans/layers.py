@@ -21,6 +21,13 @@ log = logging.getLogger(__name__)
 
 SILVER_TABLES = ("silver_clickstream", "silver_customer_profile", "silver_loan_ledger")
 GOLD_TABLE = "gold_feature_store"
+# Names the run status reports for each stored table.
+STATUS_NAMES = {
+    "silver_clickstream": "clickstream",
+    "silver_customer_profile": "profile",
+    "silver_loan_ledger": "loans",
+    GOLD_TABLE: "features",
+}
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -115,12 +122,12 @@ def run_feature_layers(spark: SparkSession, source_dir: str, root: str, cutoff=D
     written = {}
     for name, (needs, build) in jobs.items():
         if not all(n in bronze for n in needs):
-            out.append(("silver", name, "skipped", None))
+            out.append(("silver", STATUS_NAMES[name], "skipped", None))
             continue
         if name == "silver_customer_profile":
             log_anomalies(profile_anomalies(bronze[D.ATTRIBUTES], bronze[D.FINANCIALS]))
         path = table_path(silver_dir, name)
-        out.append(("silver", name, "written", write_counted(build(bronze), path)))
+        out.append(("silver", STATUS_NAMES[name], "written", write_counted(build(bronze), path)))
         written[name] = path
 
     if all(n in written for n in SILVER_TABLES):
@@ -130,9 +137,10 @@ def run_feature_layers(spark: SparkSession, source_dir: str, root: str, cutoff=D
             read_table(spark, written["silver_clickstream"]),
             cutoff=cutoff,
         )
-        out.append(("gold", GOLD_TABLE, "written", write_counted(gold, table_path(gold_dir, GOLD_TABLE))))
+        out.append(("gold", STATUS_NAMES[GOLD_TABLE], "written",
+                    write_counted(gold, table_path(gold_dir, GOLD_TABLE))))
     else:
-        out.append(("gold", GOLD_TABLE, "skipped", None))
+        out.append(("gold", STATUS_NAMES[GOLD_TABLE], "skipped", None))
     return out
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creditpit import defaults as D
@@ -32,6 +32,12 @@ def write_snapshots(df: DataFrame, path: str, column: str = D.DATE, dates=None,
     When ``dates`` is given, those partitions are replaced even if ``df`` has no rows for
     them: a date that now has no rows is emptied, as a rerun of that date must do.
     """
+    written = None
+    if dates is not None:
+        # The dates actually written are gathered during the write (a set bounded by the
+        # calendar), so finding the empty ones costs no second pass.
+        written = Observation()
+        df = df.observe(written, F.collect_set(column).alias("dates"))
     writer = (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -41,7 +47,7 @@ def write_snapshots(df: DataFrame, path: str, column: str = D.DATE, dates=None,
         writer = _csv_text_exact(writer)
     writer.format(fmt).save(path)
     if dates is not None:
-        _empty_missing_dates(df, path, column, dates, fmt)
+        _empty_missing_dates(df, path, column, dates, fmt, set(written.get["dates"] or []))
 
 
 def write_snapshots_csv(df: DataFrame, path: str, column: str = D.DATE, dates=None) -> None:
@@ -49,12 +55,9 @@ def write_snapshots_csv(df: DataFrame, path: str, column: str = D.DATE, dates=No
     write_snapshots(df, path, column=column, dates=dates, fmt="csv")
 
 
-def _empty_missing_dates(df: DataFrame, path: str, column: str, dates, fmt: str) -> None:
+def _empty_missing_dates(df: DataFrame, path: str, column: str, dates, fmt: str, present: set) -> None:
     """Overwrite each named date that had no rows with an empty output of the same schema."""
     wanted = [_as_date(d) for d in (dates if isinstance(dates, (list, tuple, set)) else [dates])]
-    present = {
-        r[0] for r in df.where(F.col(column).isin(wanted)).select(column).distinct().collect()
-    }
     empty = df.limit(0).drop(column)
     for d in wanted:
         if d in present:

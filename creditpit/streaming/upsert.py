@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from creditpit import defaults as D
 from creditpit.operators.dedupe import dedupe
+from creditpit.workspace import checkpoint_root
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -35,6 +36,7 @@ def upsert_partitions(new: DataFrame, path: str, keys, partition: str = D.DATE,
     ``keep='newest'`` lets the batch's row replace the stored one.
     """
     spark = new.sparkSession
+    checkpoint_root(spark)
     keys = list(keys)
     stored = read_if_exists(spark, path)
     merged = new

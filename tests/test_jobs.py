@@ -151,3 +151,27 @@ def test_timeline_covers_spine(spark):
     t = gold.customer_timeline(spark, folder)
     s = gold.customer_date_spine(spark, folder)
     assert s.exceptAll(t.where("in_ledger").select(*D.KEY)).count() == 0
+
+
+def test_feature_run_skips_a_missing_source(spark):
+    from creditpit.plans.layers import run_feature_layers
+
+    src = tempfile.mkdtemp(prefix="creditpit-src-")
+    for name in (D.LEDGER, D.ATTRIBUTES, D.FINANCIALS):
+        read_source(spark, data_dir("sf0.001"), name).write.parquet(os.path.join(src, f"{name}.parquet"))
+    status = {(layer, t): (s, r) for layer, t, s, r in run_feature_layers(spark, src, tempfile.mkdtemp())}
+    assert status[("bronze", D.CLICKSTREAM)] == ("skipped", None)
+    assert status[("silver", "clickstream")] == ("skipped", None)
+    assert status[("gold", "features")] == ("skipped", None)
+    assert status[("bronze", D.LEDGER)] == ("written", read_source(spark, src, D.LEDGER).count())
+    assert status[("silver", "loans")][0] == "written"
+
+
+def test_feature_run_counts_match_the_tables(spark):
+    from creditpit.plans.layers import run_feature_layers
+
+    folder = data_dir("sf0.001")
+    status = {(layer, t): r for layer, t, s, r in run_feature_layers(spark, folder, tempfile.mkdtemp())}
+    loans, g = _gold(spark, folder)
+    assert status[("silver", "loans")] == loans.count()
+    assert status[("gold", "features")] == g.count()
