@@ -65,17 +65,20 @@ def scrubbed_financials(raw: DataFrame) -> DataFrame:
     )
 
 
-def age_rule(df: DataFrame, column: str = "Age") -> Rule:
+def age_rule(column: str = "Age") -> Rule:
+    """Age missing or outside 18–100."""
     lo, hi = D.AGE_RANGE
     return Rule("age_out_of_range", D.ATTRIBUTES, is_invalid(column, lo, hi))
 
 
 def loan_count_rule(column: str = "Num_of_Loan") -> Rule:
+    """Loan count missing or outside 0–50."""
     lo, hi = D.NUM_OF_LOAN_RANGE
     return Rule("num_of_loan_out_of_range", D.FINANCIALS, is_invalid(column, lo, hi))
 
 
 def income_rule(column: str = "Annual_Income") -> Rule:
+    """Income missing or negative."""
     lo, _ = D.INCOME_RANGE
     return Rule("income_missing_or_negative", D.FINANCIALS, is_invalid(column, lo))
 
@@ -83,7 +86,7 @@ def income_rule(column: str = "Annual_Income") -> Rule:
 def profile_anomalies(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """The three profile rules over all raw rows; one scan per table."""
     return anomaly_report([
-        (scrubbed_attributes(attributes), [age_rule(attributes)]),
+        (scrubbed_attributes(attributes), [age_rule()]),
         (scrubbed_financials(financials), [loan_count_rule(), income_rule()]),
     ])
 

@@ -90,7 +90,12 @@ def rolling_activity_stream(stream: DataFrame, silver_path: str, rolling_path: s
         new = silver_clickstream_table(batch)
         upsert_partitions(new, silver_path, D.KEY, order_by=list(D.ACTIVITY_COLUMNS))
         span = new.groupBy(D.CUSTOMER).agg(F.min(D.DATE).alias("_t0"), F.max(D.DATE).alias("_t1"))
-        stored = batch.sparkSession.read.parquet(silver_path)
+        lo, hi = span.agg(F.min("_t0"), F.max("_t1")).first()
+        if lo is None:
+            return
+        # Only date partitions within the batch's reach are read.
+        stored = batch.sparkSession.read.parquet(silver_path).where(
+            F.col(D.DATE).between(F.date_sub(F.lit(lo), days), F.date_add(F.lit(hi), days)))
         context = stored.join(span, D.CUSTOMER).where(
             F.col(D.DATE).between(F.date_sub("_t0", days), F.date_add("_t1", days)))
         rolled = rolling_aggregates(context.drop("_t0", "_t1"), days=days).join(span, D.CUSTOMER).where(
@@ -103,7 +108,7 @@ def rolling_activity_stream(stream: DataFrame, silver_path: str, rolling_path: s
 def quality_rule_rows(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """One ``(rule, table_name, bad)`` row per raw row and rule of the two profile streams."""
     parts = []
-    for df, rules in ((scrubbed_attributes(attributes), [age_rule(attributes)]),
+    for df, rules in ((scrubbed_attributes(attributes), [age_rule()]),
                       (scrubbed_financials(financials), [loan_count_rule(), income_rule()])):
         for r in rules:
             parts.append(df.select(F.lit(r.name).alias("rule"), F.lit(r.table).alias("table_name"),
@@ -128,6 +133,6 @@ def quality_count_stream(attributes: DataFrame, financials: DataFrame, report_pa
     return _start(writer, checkpoint, available_now)
 
 
-def read_quality_report(spark: SparkSession, path: str, expected_rules=None) -> DataFrame | None:
+def read_quality_report(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest published quality report."""
     return read_if_exists(spark, path)

@@ -41,8 +41,10 @@ def upsert_partitions(new: DataFrame, path: str, keys, partition: str = D.DATE,
     stored = read_if_exists(spark, path)
     merged = new
     if stored is not None:
-        touched = new.select(partition).distinct()
-        old = stored.join(touched, partition, "left_semi").select(*new.columns)
+        # The batch's dates (bounded by the calendar) become a partition filter, so only
+        # the touched date folders are listed and read.
+        touched = [r[0] for r in new.select(partition).distinct().collect()]
+        old = stored.where(F.col(partition).isin(touched)).select(*new.columns)
         if keep == "newest":
             merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
         else:
