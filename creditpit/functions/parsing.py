@@ -102,9 +102,3 @@ def parse_date(c) -> Column:
 def time_index(c) -> Column:
     """Days since the epoch, for range frames; independent of the session time zone."""
     return F.unix_date(as_column(c))
-
-
-def is_scrubbed(raw, parsed_as_given, parsed_after_scrub) -> Column:
-    """True when a raw value only reads after scrubbing (non-null raw, unreadable as given)."""
-    raw = as_column(raw)
-    return raw.isNotNull() & parsed_as_given.isNull() & parsed_after_scrub.isNotNull()

@@ -113,12 +113,6 @@ def with_quantiles(df: DataFrame, requests, fit_on: DataFrame | None = None, acc
     return df.withColumn(column, packed), {name: F.col(column).getField(name) for name in requests}
 
 
-def quantile_scalars(df: DataFrame, requests, accuracy: int = 10000) -> dict[str, Column]:
-    """Exact nearest-rank quantiles as lazy scalar columns (one subquery per use)."""
-    packed = quantile_struct(df, requests, accuracy)
-    return {name: packed.getField(name) for name in requests}
-
-
 def impute_median(df: DataFrame, rules: dict, fit_on: DataFrame | None = None,
                   accuracy: int = 10000) -> DataFrame:
     """Replace invalid values by the column's nearest-rank median.

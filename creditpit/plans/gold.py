@@ -29,9 +29,6 @@ from creditpit.operators.temporal import (
 )
 from creditpit.sources.tables import read_source
 
-LEDGER_FEATURES = [c for c in D.LEDGER_COLUMNS if c not in D.KEY]
-
-
 def feature_store(loans: DataFrame, profile: DataFrame, clicks: DataFrame, cutoff=D.OOT_CUTOFF,
                   anchor_on_timeline: bool = True, days: int = D.ROLLING_DAYS) -> DataFrame:
     """Gold features for every silver ledger row.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creditpit import defaults as D
@@ -78,8 +78,3 @@ def _as_date(d):
     if isinstance(d, str):
         return _dt.date.fromisoformat(d)
     return d
-
-
-def date_literal(d) -> Column:
-    """A date literal from a ``date`` or an ISO string."""
-    return F.lit(_as_date(d))

@@ -33,7 +33,7 @@ from creditpit.plans.silver import (
     silver_clickstream_table,
     silver_loans_table,
 )
-from creditpit.streaming.upsert import read_if_exists, upsert_partitions
+from creditpit.streaming.upsert import upsert_partitions
 
 
 def raw_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -131,8 +131,3 @@ def quality_count_stream(attributes: DataFrame, financials: DataFrame, report_pa
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
-
-
-def read_quality_report(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest published quality report."""
-    return read_if_exists(spark, path)
