@@ -88,19 +88,21 @@ def rolling_activity_stream(stream: DataFrame, silver_path: str, rolling_path: s
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         new = silver_clickstream_table(batch)
-        upsert_partitions(new, silver_path, D.KEY, order_by=list(D.ACTIVITY_COLUMNS))
+        upsert_partitions(new, silver_path, D.KEY, order_by=list(D.ACTIVITY_COLUMNS), by_month=True)
         span = new.groupBy(D.CUSTOMER).agg(F.min(D.DATE).alias("_t0"), F.max(D.DATE).alias("_t1"))
         lo, hi = span.agg(F.min("_t0"), F.max("_t1")).first()
         if lo is None:
             return
         # Only date partitions within the batch's reach are read.
+        reach = (F.date_sub(F.lit(lo), days), F.date_add(F.lit(hi), days))
         stored = batch.sparkSession.read.parquet(silver_path).where(
-            F.col(D.DATE).between(F.date_sub(F.lit(lo), days), F.date_add(F.lit(hi), days)))
+            F.col("snapshot_month").between(F.trunc(reach[0], "month"), reach[1])
+            & F.col(D.DATE).between(*reach)).drop("snapshot_month")
         context = stored.join(span, D.CUSTOMER).where(
             F.col(D.DATE).between(F.date_sub("_t0", days), F.date_add("_t1", days)))
         rolled = rolling_aggregates(context.drop("_t0", "_t1"), days=days).join(span, D.CUSTOMER).where(
             F.col(D.DATE).between(F.col("_t0"), F.date_add("_t1", days))).drop("_t0", "_t1")
-        upsert_partitions(rolled, rolling_path, D.KEY, keep="newest")
+        upsert_partitions(rolled, rolling_path, D.KEY, keep="newest", by_month=True)
 
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 

@@ -27,17 +27,26 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+MONTH = "snapshot_month"
+
+
 def upsert_partitions(new: DataFrame, path: str, keys, partition: str = D.DATE,
-                      keep: str = "smallest", order_by=None) -> None:
+                      keep: str = "smallest", order_by=None, by_month: bool = False) -> None:
     """Merge ``new`` into the table at ``path`` by ``keys`` and replace the touched partitions.
 
     ``keep='smallest'`` keeps, per key, the smallest row by ``order_by`` (default: the
     other columns, nulls last), which makes the result independent of arrival order;
-    ``keep='newest'`` lets the batch's row replace the stored one.
+    ``keep='newest'`` lets the batch's row replace the stored one. With ``by_month`` the
+    table is partitioned by the month of ``partition`` (stored as ``snapshot_month``), for
+    dates scattered over many days.
     """
     spark = new.sparkSession
     checkpoint_root(spark)
     keys = list(keys)
+    if by_month:
+        new = new.withColumn(MONTH, F.trunc(partition, "month"))
+        order_by = order_by or [c for c in new.columns if c not in keys and c != MONTH]
+        partition = MONTH
     stored = read_if_exists(spark, path)
     merged = new
     if stored is not None:
