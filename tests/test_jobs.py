@@ -22,6 +22,7 @@ LEDGER_SCHEMA = ", ".join(f"{c} string" for c in D.LEDGER_COLUMNS)
 
 
 def _ledger_row(date, due, overdue, loan="L1", inst="6"):
+    # An invented raw ledger row, all fields as text, made up for the test.
     return (loan, "C1", "2024-01-01", "10", inst, "10000", due, "0", overdue, "5000", date)
 
 
