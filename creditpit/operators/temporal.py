@@ -123,18 +123,21 @@ def asof_rolling_join(spine: DataFrame, events: DataFrame, by: str = D.CUSTOMER,
     picked, though every event still counts inside the windows. Keys with no history
     get ``fill``.
     """
-    rolled = rolling_aggregates(events, by, on, cols, days)
-    if anchors is not None:
-        rolled = anchored(rolled, anchors, by, on)
-    looked_up = asof_keys(build_spine(spine, (by, on)), [rolled], by, on)
     names = rolling_columns(cols, days)
+    keys = build_spine(spine, (by, on))
+    if anchors is None:
+        # Any event date counts: the rolling frame and the as-of fill share one shuffle.
+        looked_up = point_in_time_features(keys, None, events, by, on, cols, days, anchor_on_timeline=False)
+    else:
+        rolled = anchored(rolling_aggregates(events, by, on, cols, days), anchors, by, on)
+        looked_up = asof_keys(keys, [rolled], by, on)
     if fill is not None:
         looked_up = looked_up.withColumns({n: F.coalesce(F.col(n), F.lit(fill)) for n in names})
     return spine.join(looked_up, [by, on], "left")
 
 
 def temporal_split(df: DataFrame, cutoff=D.OOT_CUTOFF, on: str = D.DATE,
-                   column: str = "dataset_split") -> Column | DataFrame:
+                   column: str = "dataset_split") -> DataFrame:
     """Tag rows ``OOT`` on or after ``cutoff``, else ``Train``."""
     return df.withColumn(column, split_tag(on, cutoff))
 
@@ -149,7 +152,7 @@ def split_tag(on, cutoff=D.OOT_CUTOFF) -> Column:
     return F.when(c >= F.lit(cutoff), "OOT").otherwise("Train")
 
 
-def point_in_time_features(keys: DataFrame, profile: DataFrame, events: DataFrame,
+def point_in_time_features(keys: DataFrame, profile: DataFrame | None, events: DataFrame,
                            by: str = D.CUSTOMER, on: str = D.DATE, cols=D.ACTIVITY_COLUMNS,
                            days: int = D.ROLLING_DAYS, anchor_on_timeline: bool = True) -> DataFrame:
     """Profile as-of values and anchored rolling aggregates for distinct keys, in one pass.
@@ -161,12 +164,15 @@ def point_in_time_features(keys: DataFrame, profile: DataFrame, events: DataFram
     when its date is on the timeline, which is how the stored feature store behaves;
     otherwise any event date counts. Rolling columns with no history are left null.
     """
-    pcols = [c for c in profile.columns if c not in (by, on)]
+    pcols = [] if profile is None else [c for c in profile.columns if c not in (by, on)]
     names = rolling_columns(cols, days)
     lookup = keys.select(by, on).withColumn(_TAG, F.lit(_LOOKUP_ROW)).withColumn("_kind", F.lit(2))
-    prof = profile.select(by, on, *pcols).withColumn(_TAG, F.lit(_SOURCE_ROW)).withColumn("_kind", F.lit(1))
     ev = events.select(by, on, *cols).withColumn(_TAG, F.lit(_SOURCE_ROW)).withColumn("_kind", F.lit(0))
-    u = lookup.unionByName(prof, allowMissingColumns=True).unionByName(ev, allowMissingColumns=True)
+    u = lookup
+    if profile is not None:
+        prof = profile.select(by, on, *pcols).withColumn(_TAG, F.lit(_SOURCE_ROW)).withColumn("_kind", F.lit(1))
+        u = u.unionByName(prof, allowMissingColumns=True)
+    u = u.unionByName(ev, allowMissingColumns=True)
 
     is_event = F.col("_kind") == 0
     roll = Window.partitionBy(by).orderBy(time_index(on)).rangeBetween(-days, 0)
