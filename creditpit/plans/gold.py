@@ -88,6 +88,7 @@ def dti_asof(loans: DataFrame, financials_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 def silver_tables(spark, sf_dir):
+    """The silver ledger, profile and clickstream built lazily from the raw tables."""
     from creditpit.plans.silver import silver_clickstream_table, silver_loans_table, silver_profile_table
 
     loans = silver_loans_table(read_source(spark, sf_dir, D.LEDGER))
