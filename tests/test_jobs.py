@@ -185,3 +185,36 @@ def test_only_whole_history_repairs_see_later_inputs(spark):
     # The median and p99 repairs are fitted on all raw rows, so removing later rows may move
     # them; every other feature, rolling windows included, must be untouched.
     assert changed <= {"Age", "Num_of_Loan", "Annual_Income", "Debt_to_Income"}
+
+
+def test_hot_customer_date_is_split_and_kept_whole(spark):
+    loans = silver_loans_table(read_source(spark, data_dir("sf0.001"), D.LEDGER))
+    profile = silver_profile_table(read_source(spark, data_dir("sf0.001"), D.ATTRIBUTES),
+                                   read_source(spark, data_dir("sf0.001"), D.FINANCIALS))
+    clicks = silver_clickstream_table(read_source(spark, data_dir("sf0.001"), D.CLICKSTREAM))
+    n = loans.count()
+    # Invented loans of one made-up customer on one date, three times the rest of the ledger.
+    hot = spark.range(n * 3).select(
+        F.concat(F.lit("LH"), F.col("id").cast("string")).alias("loan_id"), F.lit("CHOT").alias("Customer_ID"),
+        F.lit(dt.date(2024, 1, 1)).alias("loan_start_date"), *[F.lit(1.0).alias(c) for c in D.LEDGER_NUMERIC],
+        F.lit(dt.date(2024, 7, 1)).alias("snapshot_date"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        g = feature_store(loans.unionByName(hot), profile, clicks)
+        rows = g.collect()
+        plan = g._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == n * 4
+    assert sum(1 for r in rows if r.Customer_ID == "CHOT") == n * 3
+    assert "SortMergeJoin(skew=true)" in plan
