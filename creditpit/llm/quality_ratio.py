@@ -29,8 +29,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.1
 EVIDENCE = 20.0
-#: Trusted rows up to this many are sent to every task (8 bytes each); more are joined by shuffle.
-BROADCAST_ROWS = 4_000_000
+#: Trusted rows up to this many are sent to every task (about 60 bytes each); more are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def split_words(text: Column) -> Column:
