@@ -19,7 +19,7 @@ def installments_missed(overdue, due) -> Column:
     Both inputs are decimals. The quotient is rounded by Spark's decimal division,
     so the ceiling is corrected with an exact multiplication: the result is the
     smallest whole n with n * due >= overdue (or <= when due is negative).
-    Callers zero-fill the null.
+    Counts beyond 32 bits are held at the largest one. Callers zero-fill the null.
     """
     a = as_column(overdue)
     b = as_column(due)
@@ -27,13 +27,19 @@ def installments_missed(overdue, due) -> Column:
     qb = F.try_multiply(q, b)
     short = ((b > 0) & (qb < a)) | ((b < 0) & (qb > a))
     n = F.when(short, q + 1).otherwise(q)
-    return F.when(b != 0, n.try_cast("int"))
+    most = (1 << 31) - 1
+    held = F.when(n > most, most).when(n < -most, -most).otherwise(n)
+    return F.when(b != 0, held.try_cast("int"))
 
 
 def first_missed_date(snapshot_date, missed) -> Column:
-    """The snapshot date minus ``missed`` calendar months when positive, else null."""
-    m = as_column(missed)
-    return F.when(m > 0, F.add_months(as_column(snapshot_date), -m))
+    """The snapshot date minus ``missed`` calendar months when positive, else null.
+
+    Dates stop at the first month of year 1, the earliest that every reader can hold.
+    """
+    m, day = as_column(missed), as_column(snapshot_date)
+    earliest = 12 * (F.year(day) - 1) + F.month(day) - 1
+    return F.when(m > 0, F.add_months(day, -F.least(m, earliest)))
 
 
 def days_past_due(snapshot_date, first_missed, overdue) -> Column:

@@ -77,10 +77,18 @@ def plain_int(c) -> Column:
     return to_int(plain_number(c))
 
 
-def plain_decimal(c, precision: int = 38, scale: int = 6) -> Column:
-    """A plain decimal number read exactly as a decimal, for arithmetic that must not round."""
-    c = as_column(c)
-    return F.when(_only(c, _PLAIN_CHARS), c.try_cast(f"decimal({precision},{scale})"))
+def whole_units(*columns) -> list[Column]:
+    """Plain decimal numbers as whole numbers of one common unit, so that their ratio is exact.
+
+    The unit is the last decimal place that any of the row's values has: 1.5 and 0.25 are 150
+    and 25. Text that is no plain number, or has more than 38 digits then, is null.
+    """
+    texts = [as_column(c) for c in columns]
+    places = [F.when(F.contains(c, F.lit(".")), F.length(F.substring_index(c, ".", -1))).otherwise(0) for c in texts]
+    most = F.greatest(*places, F.lit(0))
+    return [F.when(plain_number(c).isNotNull(),
+                   F.concat(F.replace(c, F.lit("."), F.lit("")), F.repeat(F.lit("0"), most - n)).try_cast("decimal(38,0)"))
+            for c, n in zip(texts, places)]
 
 
 def to_double(c) -> Column:

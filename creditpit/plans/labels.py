@@ -2,7 +2,7 @@
 
 Three layers, each stored partitioned by snapshot date:
 
-* bronze – the raw ledger rows of each date as header CSV, fields as delivered;
+* bronze – the raw ledger rows of each date, every field as its delivered text;
 * silver – rows typed to the declared schema with loan age, instalments missed, first
   missed date and days past due;
 * gold – a default label for each loan at a chosen month on book.
@@ -29,16 +29,17 @@ from creditpit.functions import (
     label_definition,
     months_on_book,
     parse_date,
-    plain_decimal,
+    whole_units,
 )
 from creditpit.operators.columns import LEDGER_TYPES, enforce_schema, fill_numeric, filter_mob
 from creditpit.sources.sinks import write_snapshots
-from creditpit.sources.tables import read_csv_inferred, read_source, read_table
+from creditpit.sources.tables import read_csv_inferred, read_source
 from creditpit.workspace import run_folder
 
 DAY = "snapshot_day"
 DELINQUENCY_COLUMNS = list(D.LEDGER_COLUMNS) + ["mob", "installments_missed", "first_missed_date", "dpd"]
 LABEL_COLUMNS = ["loan_id", "Customer_ID", "label", "label_def", "snapshot_date"]
+LABEL_SCHEMA = "loan_id string, Customer_ID string, label int, label_def string, snapshot_date date"
 BRONZE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in D.LEDGER_COLUMNS] + [T.StructField(DAY, T.DateType())]
 )
@@ -68,12 +69,11 @@ def loan_delinquency(df: DataFrame) -> DataFrame:
     """Typed ledger rows with ``mob``, ``installments_missed``, ``first_missed_date`` and ``dpd``.
 
     Fields are not scrubbed (a value that is not a plain number is null). The instalment
-    ratio is computed exactly on decimals read from the text. Then every numeric null is
+    ratio is computed exactly on whole numbers read from the text. Then every numeric null is
     zero-filled, ``mob`` included, before the first-miss date and days past due.
     """
-    exact = {c: plain_decimal(F.col(c).cast("string")) for c in ("overdue_amt", "due_amt")}
-    typed = enforce_schema(df.withColumns({"_overdue": exact["overdue_amt"], "_due": exact["due_amt"]}),
-                           LEDGER_TYPES)
+    overdue, due = whole_units(F.col("overdue_amt").cast("string"), F.col("due_amt").cast("string"))
+    typed = enforce_schema(df.withColumns({"_overdue": overdue, "_due": due}), LEDGER_TYPES)
     typed = typed.withColumns({
         "mob": months_on_book("installment_num"),
         "installments_missed": installments_missed("_overdue", "_due"),
@@ -94,16 +94,15 @@ def label_store(df: DataFrame, dpd: int = D.LABEL_DPD, mob: int = D.LABEL_MOB) -
 
 
 def bronze_snapshots(raw: DataFrame, root: str, dates=None) -> str:
-    """Write the raw ledger as one header CSV output per snapshot date."""
+    """Write the raw ledger as one output per snapshot date, every field as text."""
     path = f"{root}/bronze_loan_daily"
-    write_snapshots(snapshot_rows(raw, dates), path, column=DAY, dates=_dates(dates), fmt="csv")
+    write_snapshots(snapshot_rows(raw, dates), path, column=DAY, dates=_dates(dates))
     return path
 
 
 def read_bronze_snapshots(spark: SparkSession, path: str, dates=None) -> DataFrame:
     """Bronze extracts as text (partition pruning on the date folders when ``dates`` is given)."""
-    df = (spark.read.schema(BRONZE_SCHEMA).option("header", True)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    df = spark.read.schema(BRONZE_SCHEMA).parquet(path)
     wanted = _dates(dates)
     if wanted is not None:
         df = df.where(F.col(DAY).isin(wanted))
@@ -122,7 +121,8 @@ def run_label_dates(spark: SparkSession, raw: DataFrame, root: str, dates=None,
     gold_path = f"{root}/gold_label_store"
     silver = loan_delinquency(read_bronze_snapshots(spark, bronze, wanted).drop(DAY))
     write_snapshots(silver, silver_path, dates=wanted)
-    silver_rows = read_table(spark, silver_path)
+    # A stored schema is given, not inferred: a run without rows leaves no file to infer it from.
+    silver_rows = spark.read.schema(silver.schema).parquet(silver_path)
     if wanted is not None:
         silver_rows = silver_rows.where(F.col(D.DATE).isin(wanted))
     write_snapshots(label_store(silver_rows, dpd, mob), gold_path, dates=wanted)
@@ -131,7 +131,7 @@ def run_label_dates(spark: SparkSession, raw: DataFrame, root: str, dates=None,
 
 def read_label_store(spark: SparkSession, path: str) -> DataFrame:
     """All stored label rows in their column order."""
-    return read_table(spark, path).select(*LABEL_COLUMNS)
+    return spark.read.schema(LABEL_SCHEMA).parquet(path).select(*LABEL_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
@@ -146,7 +146,7 @@ def delinquency_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_ledger_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Extract the raw ledger into one CSV output per snapshot date and read all back."""
+    """Extract the raw ledger into one text output per snapshot date and read all back."""
     path = bronze_snapshots(_ledger(spark, sf_dir), run_folder(spark, "ledger_snapshots"))
     return read_bronze_snapshots(spark, path)
 
@@ -155,8 +155,9 @@ def silver_loan_delinquency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delinquency rows stored one output per snapshot date, read back whole."""
     root = run_folder(spark, "loan_delinquency")
     path = f"{root}/silver_loan_daily"
-    write_snapshots(delinquency_rows(spark, sf_dir), path)
-    return read_table(spark, path).select(*DELINQUENCY_COLUMNS)
+    rows = delinquency_rows(spark, sf_dir)
+    write_snapshots(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*DELINQUENCY_COLUMNS)
 
 
 def gold_label_store(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -200,8 +201,10 @@ def snapshot_slice(spark: SparkSession, sf_dir: str, dates=SLICE_DATES) -> DataF
 
 
 def enforce_ledger_types(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw ledger with its eleven columns read as their declared types."""
-    return enforce_schema(_ledger(spark, sf_dir).select(*D.LEDGER_COLUMNS), LEDGER_TYPES)
+    """The raw ledger with its eleven columns read as their declared types; others pass through."""
+    raw = _ledger(spark, sf_dir)
+    others = [c for c in raw.columns if c not in D.LEDGER_COLUMNS]
+    return enforce_schema(raw.select(*D.LEDGER_COLUMNS, *others), LEDGER_TYPES)
 
 
 def inferred_schema_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -210,7 +213,8 @@ def inferred_schema_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     Dirty numbers keep a column as text, as the label extract sees it.
     """
     path = f"{run_folder(spark, 'inferred_scan')}/loan_daily_csv"
-    _ledger(spark, sf_dir).write.mode("overwrite").option("header", True).csv(path)
+    _ledger(spark, sf_dir).write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(path)
     return read_csv_inferred(spark, path)
 
 
