@@ -72,9 +72,14 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
 
     def places(hashes, length):
         taken = {r["slot"] for r in known if r["length"] == length}
-        members = constant_array([int(i in taken) for i in range(SLOTS)], "tinyint")
+        # 32 slots a number, one bit each.
+        members = constant_array([sum(1 << b for b in range(32) if i + b in taken) for i in range(0, SLOTS, 32)], "long")
         heads = F.slice(hashes, 1, F.greatest(F.size(hashes) - (length - 1), F.lit(0)))
-        found = F.transform(heads, lambda _, i: F.when(F.get(members, _slot(hashes, i, min(length, HEAD))) == 1, i))
+
+        def is_member(slot):
+            return F.getbit(F.get(members, F.shiftright(slot, 5)), slot.bitwiseAND(F.lit(31))) == 1
+
+        found = F.transform(heads, lambda _, i: F.when(bind(_slot(hashes, i, min(length, HEAD)), is_member), i))
         return F.transform(F.array_compact(found), lambda i: F.struct(i.alias("start"), F.lit(length).alias("length")))
 
     def candidates(hashes):

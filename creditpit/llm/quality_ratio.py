@@ -89,8 +89,8 @@ def _repeated_words(hashes: Column) -> Column:
     return bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(repeats(w)))
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, order: int = 1) -> list[float]:
-    """Per bucket, the log of its count in trusted text over the count that its share of all text
+def log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, order: int = 1) -> list[int]:
+    """Per bucket, in hundredths, the log of its count in trusted text over the count that its share of all text
     would give there.
 
     ``trusted`` holds the doc_id of trusted documents. ``EVIDENCE`` is added to both counts, so
@@ -106,11 +106,11 @@ def log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         .collect()
     )
     trusted_share = sum(r["target"] for r in counts) / max(1, sum(r["raw"] for r in counts))
-    ratios = [0.0] * buckets
+    ratios = [0] * buckets
     if trusted_share:
         for r in counts:
             expected = r["raw"] * trusted_share
-            ratios[r["bucket"]] = round(math.log((r["target"] + EVIDENCE) / (expected + EVIDENCE)), 6)
+            ratios[r["bucket"]] = round(100 * math.log((r["target"] + EVIDENCE) / (expected + EVIDENCE)))
     return ratios
 
 
@@ -119,7 +119,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, *, buckets: int = BU
                   min_score: float = MIN_SCORE) -> DataFrame:
     """Rule counts, likelihood-ratio score and verdict for every document."""
     ratios = log_ratios(documents, trusted, buckets, order)
-    table = constant_array(ratios, "double")
+    table = constant_array(ratios, "int")
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def measures(pieces):
@@ -130,7 +130,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, *, buckets: int = BU
             (F.length(text) - F.size(pieces) + 1).cast("long").alias("word_chars"),
             bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
             bind(F.transform(_grams(words, order), lambda g: F.xxhash64(g)), lambda hashes: F.struct(
-                F.aggregate(hashes, F.lit(0.0), lambda total, h: total + F.get(table, _bucket(h, buckets))).alias("total"),
+                F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + F.get(table, _bucket(h, buckets))).alias("total"),
                 F.size(hashes).alias("grams"),
                 _repeated_words(hashes if order == 1 else F.transform(words, lambda w: F.xxhash64(w))).alias("repeated"),
             )).alias("hashed"),
@@ -143,7 +143,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, *, buckets: int = BU
     ).select(
         "doc_id", "m.n_words", "m.word_chars", "n_symbols", "m.n_dup_lines",
         F.col("m.hashed.repeated").cast("long").alias("n_repeat_words"),
-        (F.col("m.hashed.total") / F.greatest(F.col("m.hashed.grams"), F.lit(1))).alias("score"),
+        (F.col("m.hashed.total") / (100 * F.greatest(F.col("m.hashed.grams"), F.lit(1)))).alias("score"),
     ).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("score") >= min_score)).alias("kept"), "score",
