@@ -7,10 +7,11 @@ batch and no row is lost or counted twice.
 
 * ``land_bronze_stream`` appends each batch to bronze with the batch's load time
   (file sink, exactly once);
-* ``silver_ledger_stream`` upserts the typed ledger by key, late rows included;
+* ``silver_ledger_stream`` stores the typed ledger, late rows included; ``streamed_ledger``
+  reads it with one row per key;
 * ``label_stream`` labels ledger rows on arrival and appends them per snapshot date;
 * ``rolling_activity_stream`` keeps trailing 90-day aggregates current, recomputing
-  only the windows a batch's rows fall into;
+  only the windows a batch's rows fall into; ``streamed_rolling`` reads them;
 * ``quality_count_stream`` keeps running rule counts in streaming state.
 """
 
@@ -33,7 +34,7 @@ from creditpit.plans.silver import (
     silver_clickstream_table,
     silver_loans_table,
 )
-from creditpit.streaming.upsert import upsert_partitions
+from creditpit.streaming.batches import newest_rows, smallest_rows, write_batch
 
 
 def raw_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -61,13 +62,16 @@ def land_bronze_stream(stream: DataFrame, bronze_path: str, checkpoint: str,
 
 def silver_ledger_stream(stream: DataFrame, silver_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Upsert each batch's typed ledger rows into silver by (customer, date, loan)."""
-    rest = ["loan_start_date", *D.LEDGER_NUMERIC]
+    """Store each batch's typed ledger rows; ``streamed_ledger`` merges them by key."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(silver_loans_table(batch), silver_path, batch_id)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(silver_loans_table(batch), silver_path, D.LEDGER_KEY, order_by=rest)
+    return _start(stream.writeStream.foreachBatch(store), checkpoint, available_now)
 
-    return _start(stream.writeStream.foreachBatch(upsert), checkpoint, available_now)
+
+def streamed_ledger(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The silver ledger streamed so far: per key the row that a batch run would keep."""
+    return smallest_rows(spark, silver_path, D.LEDGER_KEY, ["loan_start_date", *D.LEDGER_NUMERIC]).select(*D.LEDGER_COLUMNS)
 
 
 def label_stream(stream: DataFrame, label_path: str, checkpoint: str, dpd: int = D.LABEL_DPD,
@@ -84,29 +88,31 @@ def rolling_activity_stream(stream: DataFrame, silver_path: str, rolling_path: s
     """Keep the trailing-window aggregates of every activity date current.
 
     A row dated ``t`` changes the windows of its customer's dates in ``[t, t + days]``;
-    those are recomputed from the stored rows in ``[t - days, t + days]`` and upserted.
+    those are recomputed from the stored rows in ``[t - days, t + days]`` and stored again.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = silver_clickstream_table(batch)
-        upsert_partitions(new, silver_path, D.KEY, order_by=list(D.ACTIVITY_COLUMNS), by_month=True)
-        span = new.groupBy(D.CUSTOMER).agg(F.min(D.DATE).alias("_t0"), F.max(D.DATE).alias("_t1"))
-        lo, hi = span.agg(F.min("_t0"), F.max("_t1")).first()
-        if lo is None:
-            return
-        # Only date partitions within the batch's reach are read.
-        reach = (F.date_sub(F.lit(lo), days), F.date_add(F.lit(hi), days))
-        stored = batch.sparkSession.read.parquet(silver_path).where(
-            F.col("snapshot_month").between(F.trunc(reach[0], "month"), reach[1])
-            & F.col(D.DATE).between(*reach)).drop("snapshot_month")
-        context = stored.join(span, D.CUSTOMER).where(
+        spark = batch.sparkSession
+        write_batch(silver_clickstream_table(batch), silver_path, batch_id)
+        own = spark.read.parquet(f"{silver_path}/batch_id={batch_id}")
+        span = own.groupBy(D.CUSTOMER).agg(F.min(D.DATE).alias("_t0"), F.max(D.DATE).alias("_t1"))
+        lo, hi = own.agg(F.min(D.DATE), F.max(D.DATE)).first()
+        # The batch's reach is a plain filter on dates, which the scan uses to skip row groups.
+        activity = smallest_rows(spark, silver_path, D.KEY, D.ACTIVITY_COLUMNS).where(
+            F.col(D.DATE).between(F.date_sub(F.lit(lo).cast("date"), days), F.date_add(F.lit(hi).cast("date"), days)))
+        context = activity.join(span, D.CUSTOMER).where(
             F.col(D.DATE).between(F.date_sub("_t0", days), F.date_add("_t1", days)))
         rolled = rolling_aggregates(context.drop("_t0", "_t1"), days=days).join(span, D.CUSTOMER).where(
             F.col(D.DATE).between(F.col("_t0"), F.date_add("_t1", days))).drop("_t0", "_t1")
-        upsert_partitions(rolled, rolling_path, D.KEY, keep="newest", by_month=True)
+        write_batch(rolled, rolling_path, batch_id)
 
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
+def streamed_rolling(spark: SparkSession, rolling_path: str) -> DataFrame:
+    """The trailing-window aggregates streamed so far, one row per activity date."""
+    return newest_rows(spark, rolling_path, D.KEY)
+
+
 def quality_rule_rows(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """One ``(rule, table_name, bad)`` row per raw row and rule of the two profile streams."""
     parts = []
@@ -127,8 +133,13 @@ def quality_count_stream(attributes: DataFrame, financials: DataFrame, report_pa
     counts = quality_rule_rows(attributes, financials).groupBy("rule", "table_name").agg(
         F.sum("bad").cast("bigint").alias("bad_rows"), F.count(F.lit(1)).cast("bigint").alias("total_rows"))
 
+    rules = [(r.name, r.table) for r in (age_rule(), loan_count_rule(), income_rule())]
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = with_rates(batch).select("rule", "table_name", "bad_rows", "total_rows", "bad_rate", "severity")
+        # A table without rows yet has its rules in the report too.
+        every = batch.sparkSession.createDataFrame(rules, "rule string, table_name string")
+        counted = every.join(batch, ["rule", "table_name"], "left").fillna(0, ["bad_rows", "total_rows"])
+        report = with_rates(counted).select("rule", "table_name", "bad_rows", "total_rows", "bad_rate", "severity")
         report.write.mode("overwrite").parquet(report_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from creditpit import defaults as D
 from creditpit.streaming import jobs
+from creditpit.streaming.batches import compact, write_batch
 
 LEDGER_SCHEMA = ", ".join(f"{c} string" for c in D.LEDGER_COLUMNS)
 
@@ -32,10 +36,46 @@ def test_ledger_stream_upserts_restatements_and_late_rows(spark):
         spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(f"{root}/landing")
         _run(jobs.silver_ledger_stream(jobs.raw_stream(spark, f"{root}/landing", schema),
                                        f"{root}/silver", f"{root}/checkpoint"))
-    got = {(r.loan_id, r.snapshot_date.isoformat()): r.balance for r in spark.read.parquet(f"{root}/silver").collect()}
+    got = {(r.loan_id, r.snapshot_date.isoformat()): r.balance for r in jobs.streamed_ledger(spark, f"{root}/silver").collect()}
     assert got == {("A", "2024-07-01"): 850.0, ("B", "2024-08-01"): 900.0, ("C", "2024-02-01"): 900.0}
 
 
+def test_a_batch_stopped_halfway_loses_no_stored_row(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="creditpit-stream-")
+    schema = spark.createDataFrame([], LEDGER_SCHEMA).schema
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+
+    def start(silver="silver"):
+        return jobs.silver_ledger_stream(jobs.raw_stream(spark, f"{root}/landing", schema), f"{root}/{silver}", f"{root}/ck")
+
+    def stored(silver="silver"):
+        return sorted((r.loan_id, r.balance) for r in jobs.streamed_ledger(spark, f"{root}/{silver}").collect())
+
+    deliver(_row("A", "2024-07-01"), _row("B", "2024-07-01"))
+    _run(start())
+    deliver(_row("B", "2024-07-01", balance="700"), _row("C", "2024-07-01"))
+
+    def stop_halfway(rows, path, batch_id):
+        write_batch(rows.limit(1), path, batch_id)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write_batch", stop_halfway)
+        with pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+    assert {loan for loan, _ in stored()} >= {"A", "B"}
+    _run(start())
+    assert stored() == [("A", 900.0), ("B", 700.0), ("C", 900.0)]
+
+    # The stream goes on in a compacted table.
+    compact(jobs.streamed_ledger(spark, f"{root}/silver"), f"{root}/compacted")
+    deliver(_row("D", "2023-01-01"))
+    _run(start("compacted"))
+    assert stored("compacted") == [("A", 900.0), ("B", 700.0), ("C", 900.0), ("D", 900.0)]
+
+
 def test_label_stream_resumes_without_repeats(spark):
     root = tempfile.mkdtemp(prefix="creditpit-stream-")
     schema = spark.createDataFrame([], LEDGER_SCHEMA).schema
@@ -65,3 +105,19 @@ def test_quality_counts_accumulate_across_restarts(spark):
     got = {r.rule: (r.bad_rows, r.total_rows, r.severity) for r in spark.read.parquet(f"{root}/report").collect()}
     assert got["age_out_of_range"] == (2, 4, "CRITICAL")
     assert got["num_of_loan_out_of_range"] == (0, 2, "OK")
+
+
+def test_quality_counts_list_the_rules_of_an_empty_table(spark):
+    root = tempfile.mkdtemp(prefix="creditpit-stream-")
+    attrs = "Customer_ID string, Name string, Age string, SSN string, Occupation string, snapshot_date string"
+    fins = ", ".join(f"{c} string" for c in ("Customer_ID", *D.FINANCIAL_NUMERIC, *D.FINANCIAL_TEXT, "snapshot_date"))
+    nfin = len(D.FINANCIAL_NUMERIC) + len(D.FINANCIAL_TEXT)
+    streams = []
+    # Invented profile rows made up for the test.
+    for name, schema, rows in (("a", attrs, []), ("f", fins, [("C1",) + ("5",) * nfin + ("2024-01-01",)])):
+        df = spark.createDataFrame(rows, schema)
+        df.write.parquet(f"{root}/{name}")
+        streams.append(jobs.raw_stream(spark, f"{root}/{name}", df.schema))
+    _run(jobs.quality_count_stream(*streams, f"{root}/report", f"{root}/ck"))
+    got = {r.rule: (r.bad_rows, r.total_rows, r.severity) for r in spark.read.parquet(f"{root}/report").collect()}
+    assert got["age_out_of_range"] == (0, 0, "OK") and len(got) == 3
