@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpit import defaults as D
-from creditpit.functions import debt_to_income
+from creditpit.functions import clean_number, debt_to_income, parse_date
+from creditpit.operators.columns import drop_null_keys
 from creditpit.operators.temporal import (
     asof_keys,
     asof_rolling_join,
@@ -29,17 +30,22 @@ from creditpit.operators.temporal import (
 )
 from creditpit.sources.tables import read_source
 
+
 def feature_store(loans: DataFrame, profile: DataFrame, clicks: DataFrame, cutoff=D.OOT_CUTOFF,
-                  anchor_on_timeline: bool = True, days: int = D.ROLLING_DAYS) -> DataFrame:
+                  anchor_on_timeline: bool = True, days: int = D.ROLLING_DAYS, keys: DataFrame | None = None) -> DataFrame:
     """Gold features for every silver ledger row.
 
     With ``anchor_on_timeline`` (the stored table's behaviour) activity aggregates are
     picked up only from activity dates that are also ledger or profile dates, and a value
-    can be stale; rolling columns without history are 0 (null and NaN alike).
+    can be stale; rolling columns without history are 0 (null and NaN alike). ``keys`` are
+    the ledger's distinct customer-dates, where a cheaper source than ``loans`` has them. Further
+    columns of the ledger and the profile are kept; a name that both have is the ledger's.
     """
+    taken = {c.lower() for c in loans.columns if c not in D.KEY}
+    profile = profile.drop(*[c for c in profile.columns if c.lower() in taken])
     pcols = [c for c in profile.columns if c not in D.KEY]
     names = rolling_columns(D.ACTIVITY_COLUMNS, days)
-    keys = build_spine(loans, D.KEY)
+    keys = build_spine(loans, D.KEY) if keys is None else keys
     feats = point_in_time_features(keys, profile, clicks, days=days, anchor_on_timeline=anchor_on_timeline)
     if "Outstanding_Debt" in pcols and "Annual_Income" in pcols:
         feats = feats.withColumn("Debt_to_Income", debt_to_income("Outstanding_Debt", "Annual_Income"))
@@ -66,8 +72,6 @@ def training_table(gold: DataFrame, labels: DataFrame, feature_mob: int = 0) ->
 
 def dti_asof(loans: DataFrame, financials_raw: DataFrame) -> DataFrame:
     """Each ledger row's last known debt, income and debt-to-income ratio."""
-    from creditpit.functions import clean_number, parse_date
-    from creditpit.operators.columns import drop_null_keys
     from creditpit.operators.dedupe import dedupe
     from creditpit.operators.quality import is_invalid
 
@@ -97,10 +101,20 @@ def silver_tables(spark, sf_dir):
     return loans, profile, clicks
 
 
-def _loans(spark, sf_dir):
-    from creditpit.plans.silver import silver_loans_table
+def distinct_keys(raw: DataFrame, *more: str) -> DataFrame:
+    """Customer-dates of a raw table (with further key columns, if named) that its silver table
+    holds; only those columns are read."""
+    keys = raw.select(D.CUSTOMER, parse_date(D.DATE).alias(D.DATE), *more)
+    return drop_null_keys(keys, D.KEY).distinct()
+
+
+def _ledger_keys(spark, sf_dir, *more):
+    return distinct_keys(read_source(spark, sf_dir, D.LEDGER), *more)
+
 
-    return silver_loans_table(read_source(spark, sf_dir, D.LEDGER))
+def _timeline(spark, sf_dir):
+    attributes, financials = (distinct_keys(read_source(spark, sf_dir, n)) for n in (D.ATTRIBUTES, D.FINANCIALS))
+    return timeline_table(_ledger_keys(spark, sf_dir), attributes.join(financials, list(D.KEY), "left_semi"))
 
 
 def _profile(spark, sf_dir):
@@ -128,7 +142,7 @@ def gold_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_date_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct customer-dates of the silver ledger."""
-    return build_spine(_loans(spark, sf_dir), D.KEY)
+    return _ledger_keys(spark, sf_dir)
 
 
 def timeline_table(loans: DataFrame, profile: DataFrame) -> DataFrame:
@@ -140,19 +154,17 @@ def timeline_table(loans: DataFrame, profile: DataFrame) -> DataFrame:
 
 def customer_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct union of ledger and profile customer-dates, with where each occurs."""
-    return timeline_table(_loans(spark, sf_dir), _profile(spark, sf_dir))
+    return _timeline(spark, sf_dir)
 
 
 def forward_fill_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each profile column's last known value at every timeline customer-date."""
-    loans, profile = _loans(spark, sf_dir), _profile(spark, sf_dir)
-    timeline = timeline_table(loans, profile)
-    return asof_keys(timeline, [profile]).select(*D.KEY, *D.PROFILE_COLUMNS)
+    return asof_keys(_timeline(spark, sf_dir), [_profile(spark, sf_dir)]).select(*D.KEY, *D.PROFILE_COLUMNS)
 
 
 def asof_profile_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every silver ledger row with each profile column's last known value."""
-    loans, profile = _loans(spark, sf_dir), _profile(spark, sf_dir)
+    loans, profile = _ledger_keys(spark, sf_dir, D.LOAN), _profile(spark, sf_dir)
     looked = asof_keys(build_spine(loans, D.KEY), [profile])
     return loans.select(*D.KEY, D.LOAN).join(looked, list(D.KEY), "left").select(
         *D.KEY, D.LOAN, *D.PROFILE_COLUMNS)
@@ -165,7 +177,7 @@ def click_rolling_90d(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def asof_rolling_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every ledger row with the latest 90-day activity aggregates from any activity date."""
-    loans, clicks = _loans(spark, sf_dir), _clicks(spark, sf_dir)
+    loans, clicks = _ledger_keys(spark, sf_dir, D.LOAN), _clicks(spark, sf_dir)
     names = rolling_columns(D.ACTIVITY_COLUMNS)
     return asof_rolling_join(loans.select(*D.KEY, D.LOAN), clicks, anchors=None, fill=0.0).select(
         *D.KEY, D.LOAN, *names)
@@ -173,12 +185,12 @@ def asof_rolling_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def out_of_time_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver ledger rows tagged ``Train`` or ``OOT`` by snapshot date."""
-    return _loans(spark, sf_dir).select(*D.KEY, D.LOAN, split_tag(D.DATE).alias("dataset_split"))
+    return _ledger_keys(spark, sf_dir, D.LOAN).select(*D.KEY, D.LOAN, split_tag(D.DATE).alias("dataset_split"))
 
 
 def debt_to_income_asof(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every loan snapshot, the customer's last known debt-to-income ratio."""
-    return dti_asof(_loans(spark, sf_dir), read_source(spark, sf_dir, D.FINANCIALS))
+    return dti_asof(_ledger_keys(spark, sf_dir, D.LOAN), read_source(spark, sf_dir, D.FINANCIALS))
 
 
 def dti_trend(dti: DataFrame) -> DataFrame:

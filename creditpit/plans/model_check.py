@@ -24,7 +24,8 @@ from creditpit.operators.model import (
     roc_auc_table,
     score,
 )
-from creditpit.plans.gold import silver_tables, feature_store, training_table
+from creditpit.operators.temporal import split_tag
+from creditpit.plans.gold import customer_date_spine, feature_store, gold_feature_store, silver_tables, training_table
 from creditpit.plans.labels import delinquency_rows, label_store
 
 CARRY = [D.CUSTOMER, D.LOAN, D.DATE]
@@ -34,10 +35,13 @@ def _training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training table built from the raw tables and persisted once per call."""
     from creditpit.plans.layers import write_and_read
 
+    return write_and_read(spark, _lazy_training(spark, sf_dir), "training_table")
+
+
+def _lazy_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     loans, profile, clicks = silver_tables(spark, sf_dir)
-    gold = feature_store(loans, profile, clicks)
-    labels = label_store(delinquency_rows(spark, sf_dir))
-    return write_and_read(spark, training_table(gold, labels), "training_table")
+    gold = feature_store(loans, profile, clicks, keys=customer_date_spine(spark, sf_dir))
+    return training_table(gold, label_store(delinquency_rows(spark, sf_dir)))
 
 
 def assembled(training: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ def scored_test(rows_with_side: DataFrame, model) -> DataFrame:
 
 def model_feature_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The columns a default model may use, in table order."""
-    cols = feature_columns(_training(spark, sf_dir))
+    cols = feature_columns(_lazy_training(spark, sf_dir))
     return spark.createDataFrame([(c, i + 1) for i, c in enumerate(cols)], "column_name string, position int")
 
 
@@ -119,6 +123,59 @@ def model_sanity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).withColumn("verdict", auc_verdict("auc"))
 
 
+def validate_out_of_time(rows: DataFrame, cutoff=D.OOT_CUTOFF) -> DataFrame:
+    """Fit on assembled rows before ``cutoff`` and measure the model on both sides of it.
+
+    Always one row for 'Train' and one for 'OOT'. Without training rows there is no model, so
+    the probabilities and the AUC are null.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("dataset_split", split_tag(D.DATE, cutoff))
+    train = rows.where(F.col("dataset_split") == "Train")
+    if train.isEmpty():
+        scored = rows.select("dataset_split", "label", F.lit(None).cast("double").alias("probability"))
+    else:
+        scored = score(fit_logistic(train), rows, keep=["dataset_split", "label"])
+    sides = ["Train", "OOT"]
+    auc = roc_auc_table(
+        scored.select("label", *[F.when(F.col("dataset_split") == s, F.col("probability")).alias(s) for s in sides]), sides)
+    stats = scored.groupBy("dataset_split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives"),
+        F.avg("probability").alias("mean_probability"))
+    every = spark.createDataFrame([(s,) for s in sides], "dataset_split string")
+    return (every.join(stats, "dataset_split", "left").fillna(0, ["rows", "positives"])
+            .join(auc.select(F.col("column_name").alias("dataset_split"), "auc"), "dataset_split", "left")
+            .select("dataset_split", "rows", "positives", F.try_divide("positives", "rows").alias("default_rate"),
+                    "mean_probability", "auc", auc_verdict("auc").alias("verdict")))
+
+
+def out_of_time_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether a default model fitted on loans before the cutoff date holds on later ones."""
+    return validate_out_of_time(assembled(_training(spark, sf_dir)))
+
+
+def predict_unlabelled_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated default risk of every loan without a six-month label, from its features at origination.
+
+    A loan with a missing feature stays in the result with a null probability.
+    """
+    from creditpit.plans.layers import write_and_read
+
+    gold = gold_feature_store(spark, sf_dir)
+    labels = write_and_read(spark, label_store(delinquency_rows(spark, sf_dir)), "gold_label_store")
+    training = write_and_read(spark, training_table(gold, labels), "training_table")
+    cols = feature_columns(training)
+    rows = assembled(training)
+    young = gold.where((F.col("installment_num") == 0) & F.col(D.LOAN).isNotNull()).join(
+        labels.select(D.CUSTOMER, D.LOAN), [D.CUSTOMER, D.LOAN], "left_anti")
+    if rows.isEmpty():
+        return young.select(*CARRY, F.lit(None).cast("double").alias("probability"))
+    complete = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
+    scored = score(fit_logistic(rows), young.select(*CARRY, F.array(*[F.col(c).cast("double") for c in cols]).alias("features")),
+                   keep=[*CARRY, "features"])
+    return scored.select(*CARRY, F.when(complete, F.col("probability")).alias("probability"))
+
+
 def single_feature_leakage_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feature, its AUC alone against the label, flagging suspiciously perfect separation."""
     training = _training(spark, sf_dir)
@@ -158,8 +215,6 @@ def drift_report(gold: DataFrame) -> DataFrame:
 
 def split_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each gold feature's distribution on training and out-of-time rows."""
-    from creditpit.plans.gold import gold_feature_store
-
     return drift_report(gold_feature_store(spark, sf_dir))
 
 

@@ -30,6 +30,12 @@ from creditpit.operators.quality import Rule, anomaly_report, impute_median, is_
 from creditpit.sources.tables import read_source
 
 
+def further_columns(raw: DataFrame, known) -> list[str]:
+    """Columns that a delivery has beyond the known ones; they are carried along as they are."""
+    names = {c.lower() for c in (*D.KEY, *known)}
+    return [c for c in raw.columns if c.lower() not in names]
+
+
 # ---------------------------------------------------------------- clickstream
 
 def typed_clickstream(raw: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def scrubbed_attributes(raw: DataFrame) -> DataFrame:
     """Raw attribute rows with ``Age`` scrubbed to an integer and ``SSN`` to digits and dashes."""
     return raw.select(
         F.col(D.CUSTOMER), F.col(D.DATE), F.col("Name"), clean_int("Age").alias("Age"),
-        clean_identifier("SSN").alias("SSN"), F.col("Occupation"),
+        clean_identifier("SSN").alias("SSN"), F.col("Occupation"), *further_columns(raw, D.ATTRIBUTE_COLUMNS),
     )
 
 
@@ -61,7 +67,7 @@ def scrubbed_financials(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col(D.CUSTOMER), F.col(D.DATE),
         *[clean_number(c).alias(c) for c in D.FINANCIAL_NUMERIC],
-        *[F.col(c) for c in D.FINANCIAL_TEXT],
+        *[F.col(c) for c in D.FINANCIAL_TEXT], *further_columns(raw, D.FINANCIAL_NUMERIC + D.FINANCIAL_TEXT),
     )
 
 
@@ -96,15 +102,6 @@ def repaired_attributes(raw: DataFrame) -> DataFrame:
     return impute_median(scrubbed_attributes(raw), {"Age": D.AGE_RANGE})
 
 
-def repaired_income(df: DataFrame, column: str = "Annual_Income",
-                    upper: float = D.INCOME_CAP_PROBABILITY) -> DataFrame:
-    """Null or negative income becomes 0; income above the p99 of all scrubbed values is capped."""
-    out, q = with_quantiles(df, {"cap": (column, upper)})
-    c = F.col(column)
-    return out.withColumn(
-        column, F.when(is_invalid(c, 0), F.lit(0.0)).when(c > q["cap"], q["cap"]).otherwise(c)).drop("_quantiles")
-
-
 def repaired_financials(raw: DataFrame) -> DataFrame:
     """Scrubbed financials with loan counts median-imputed and incomes repaired and capped.
 
@@ -128,9 +125,12 @@ def silver_profile_table(attributes: DataFrame, financials: DataFrame) -> DataFr
     """One cleaned profile per customer-date present on both sides."""
     attr = _keyed(repaired_attributes(attributes))
     fin = _keyed(repaired_financials(financials))
-    attr = dedupe(attr, D.KEY, list(D.ATTRIBUTE_COLUMNS))
-    fin = dedupe(fin, D.KEY, list(D.FINANCIAL_NUMERIC + D.FINANCIAL_TEXT))
-    return attr.join(fin, list(D.KEY), "inner").select(*D.KEY, *D.PROFILE_COLUMNS)
+    # A further column that both sides have is taken from the attributes.
+    more = further_columns(attr, D.PROFILE_COLUMNS)
+    fin_more = further_columns(fin, (*D.PROFILE_COLUMNS, *more))
+    attr = dedupe(attr.select(*D.KEY, *D.ATTRIBUTE_COLUMNS, *more), D.KEY)
+    fin = dedupe(fin.select(*D.KEY, *D.FINANCIAL_NUMERIC, *D.FINANCIAL_TEXT, *fin_more), D.KEY)
+    return attr.join(fin, list(D.KEY), "inner").select(*D.KEY, *D.PROFILE_COLUMNS, *more, *fin_more)
 
 
 # ---------------------------------------------------------------- ledger
@@ -140,15 +140,16 @@ def scrubbed_ledger(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("loan_id"), F.col(D.CUSTOMER), parse_date("loan_start_date").alias("loan_start_date"),
         *[clean_number(c).alias(c) for c in D.LEDGER_NUMERIC],
-        parse_date(D.DATE).alias(D.DATE),
+        parse_date(D.DATE).alias(D.DATE), *further_columns(raw, D.LEDGER_COLUMNS),
     )
 
 
 def silver_loans_table(raw: DataFrame) -> DataFrame:
     """One typed ledger row per customer, date and loan (a null loan id is one key value)."""
     typed = drop_null_keys(scrubbed_ledger(raw), D.KEY)
-    rest = ["loan_start_date", *D.LEDGER_NUMERIC]
-    return dedupe(typed, D.LEDGER_KEY, rest).select(*D.LEDGER_COLUMNS)
+    more = further_columns(typed, D.LEDGER_COLUMNS)
+    rest = ["loan_start_date", *D.LEDGER_NUMERIC, *more]
+    return dedupe(typed, D.LEDGER_KEY, rest).select(*D.LEDGER_COLUMNS, *more)
 
 
 # ---------------------------------------------------------------- queries

@@ -30,8 +30,11 @@ def write_snapshots(df: DataFrame, path: str, column: str = D.DATE, dates=None,
     """Replace the date partitions present in ``df``, leaving other dates as they are.
 
     When ``dates`` is given, those partitions are replaced even if ``df`` has no rows for
-    them: a date that now has no rows is emptied, as a rerun of that date must do.
+    them: a date that now has no rows is emptied, as a rerun of that date must do. Rows are
+    gathered by date first, large dates over several tasks, so that the number of files
+    follows the size of the dates and not the number of tasks.
     """
+    df = df.hint("rebalance", column)
     written = None
     if dates is not None:
         # The dates actually written are gathered during the write (a set bounded by the

@@ -28,13 +28,15 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def try_read_source(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Like ``read_source`` but returns None when the source is missing."""
-    try:
-        return read_source(spark, folder, name)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    """One raw source delivered as ``<name>.parquet`` or else ``<name>.csv``; None when both are missing."""
+    for read in (lambda: read_source(spark, folder, name),
+                 lambda: read_csv_raw(spark, os.path.join(folder, f"{name}.csv"))):
+        try:
+            return read()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+    return None
 
 
 def read_sources(spark: SparkSession, folder: str, names=D.SOURCES) -> dict[str, DataFrame]:
