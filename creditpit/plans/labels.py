@@ -239,16 +239,11 @@ def vintage_curve(rows: DataFrame, dpd: int = D.LABEL_DPD) -> DataFrame:
     r = rows.where(F.col("loan_start_date").isNotNull()).select(
         F.trunc("loan_start_date", "month").alias("vintage"), "mob", "loan_id",
         (F.col("dpd") >= dpd).alias("bad"))
-    # One row per distinct loan at each vintage and age before counting.
-    per_loan = r.where(F.col("loan_id").isNotNull()).groupBy("vintage", "mob", "loan_id").agg(
-        F.bool_or(F.coalesce("bad", F.lit(False))).alias("bad"))
+    # One row per distinct loan at each vintage and age before counting. Rows without a loan id stay
+    # as one uncounted group, so that cells holding nothing else still get a row.
+    per_loan = r.groupBy("vintage", "mob", "loan_id").agg(F.bool_or(F.coalesce("bad", F.lit(False))).alias("bad"))
     return per_loan.groupBy("vintage", "mob").agg(
-        F.count(F.lit(1)).alias("loans"), F.count_if("bad").alias("defaulted"),
-    ).unionByName(
-        # Vintage-age cells that only hold rows without a loan id still get a row.
-        r.groupBy("vintage", "mob").agg(F.count("loan_id").alias("_n"))
-        .where(F.col("_n") == 0).select("vintage", "mob", F.lit(0).cast("bigint").alias("loans"),
-                                        F.lit(0).cast("bigint").alias("defaulted"))
+        F.count("loan_id").alias("loans"), F.count_if(F.col("bad") & F.col("loan_id").isNotNull()).alias("defaulted"),
     ).withColumn(
         "default_rate", F.when(F.col("loans") > 0, F.col("defaulted") / F.col("loans"))
     )

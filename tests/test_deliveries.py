@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditpit import defaults as D
 from creditpit.plans import gold, model_check
+from creditpit.plans.labels import vintage_curve
 from creditpit.plans.layers import run_feature_layers
 from creditpit.sources import read_source, write_snapshots
 from tests.conftest import data_dir
@@ -89,3 +90,11 @@ def test_unlabelled_loans_are_those_without_a_label(spark):
     assert got.select("probability").distinct().count() > 10
     labelled = model_check.training_table_query(spark, folder).select(*ids)
     assert got.join(labelled, ids, "left_semi").isEmpty()
+
+
+def test_vintage_curve_counts_distinct_loans_and_keeps_cells_without_ids(spark):
+    day = dt.date(2024, 1, 1)
+    # Invented delinquency rows made up for the test.
+    rows = [(day, 6, "A", 30), (day, 6, "A", 0), (day, 6, "B", None), (day, 6, None, 90), (day, 7, None, 90), (None, 6, "C", 90)]
+    got = vintage_curve(spark.createDataFrame(rows, "loan_start_date date, mob int, loan_id string, dpd int")).collect()
+    assert sorted(tuple(r) for r in got) == [(day, 6, 2, 1, 0.5), (day, 7, 0, 0, None)]
