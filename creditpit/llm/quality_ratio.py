@@ -1,14 +1,17 @@
 """Quality filter: fixed text rules, then a likelihood ratio of trusted text against the raw corpus.
 
 Word n-grams (single words unless ``order`` says otherwise) are hashed into a fixed number of
-buckets. Two multinomials over the buckets are counted, one over every document and one over
-the trusted ones. A document's score is the mean log ratio of the two over its n-grams, so it
-does not depend on the document's length, and every document meets the same threshold. All steps are built-in Spark
-expressions; only one number per bucket reaches the driver.
+buckets. Multinomials over the buckets are counted over every document, over the trusted ones and
+over those that people rejected. A document's score is the mean over its n-grams of the log ratio
+of trusted text to all text plus that of trusted to rejected text, so it
+does not depend on the document's length, and every document meets the same threshold. The second
+ratio tells junk apart where little trusted text is known; the first one also finds junk unlike any rejected
+document. All steps are built-in Spark expressions; only a few numbers per bucket reach the driver.
 
 Defined cases: a null text counts as an empty one; an empty text fails the word-count rule;
 repeated rows are separate documents and each gets its own row; without trusted documents the
-ratio is zero everywhere, so that only the fixed rules decide; other columns are ignored by
+ratio is zero everywhere, so that only the fixed rules decide; without rejected ones only the ratio
+to all text counts; a document marked both ways is trusted; other columns are ignored by
 ``score_quality`` and kept by ``keep_good``.
 """
 
@@ -29,7 +32,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.1
 EVIDENCE = 20.0
-#: Trusted rows up to this many are sent to every task (about 60 bytes each); more are joined by shuffle.
+CONTRAST_EVIDENCE = 100.0
+#: Marked rows up to this many are sent to every task (about 60 bytes each); more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -89,36 +93,47 @@ def _repeated_words(hashes: Column) -> Column:
     return bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(repeats(w)))
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, order: int = 1) -> list[int]:
+def log_ratios(documents: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None,
+               buckets: int = BUCKETS, order: int = 1) -> list[int]:
     """Per bucket, in hundredths, the log of its count in trusted text over the count that its share of all text
-    would give there.
+    would give there, plus the log of its frequency in trusted over that in rejected text.
 
-    ``trusted`` holds the doc_id of trusted documents. ``EVIDENCE`` is added to both counts, so
-    that a bucket seen a few times says little, in small and large corpora alike.
+    ``trusted`` and ``rejected`` hold the doc_id of marked documents. ``EVIDENCE`` is added to both counts of the
+    first ratio, so that a bucket seen a few times says little, in small and large corpora alike. In
+    the second ratio both counts are first scaled up to the size of the corpus, so that it keeps its
+    weight when few documents are marked, and a bucket that neither side has seen says nothing.
     """
-    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("_trusted", F.lit(1))
+    ids = trusted.select("doc_id", F.lit(True).alias("_trusted"))
+    if rejected is not None:
+        ids = ids.union(rejected.select("doc_id", F.lit(False)))
+    ids = ids.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("_trusted").alias("_trusted"))
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
     counts = (
         documents.select("doc_id", "text").join(ids, "doc_id", "left")
         .select("_trusted", F.explode(_grams(words_of(F.col("text")), order)).alias("gram"))
-        .groupBy(_bucket(F.xxhash64("gram"), buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target"))
+        .groupBy(_bucket(F.xxhash64("gram"), buckets).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("raw"), F.count_if("_trusted").alias("target"), F.count_if(~F.col("_trusted")).alias("junk"))
         .collect()
     )
-    trusted_share = sum(r["target"] for r in counts) / max(1, sum(r["raw"] for r in counts))
+    total = max(1, sum(r["raw"] for r in counts))
+    trusted_share, junk_share = (sum(r[side] for r in counts) / total for side in ("target", "junk"))
     ratios = [0] * buckets
     if trusted_share:
         for r in counts:
             expected = r["raw"] * trusted_share
-            ratios[r["bucket"]] = round(100 * math.log((r["target"] + EVIDENCE) / (expected + EVIDENCE)))
+            ratio = math.log((r["target"] + EVIDENCE) / (expected + EVIDENCE))
+            if junk_share:
+                ratio += math.log((r["target"] / trusted_share + CONTRAST_EVIDENCE) / (r["junk"] / junk_share + CONTRAST_EVIDENCE))
+            ratios[r["bucket"]] = round(100 * ratio)
     return ratios
 
 
-def score_quality(documents: DataFrame, trusted: DataFrame, *, buckets: int = BUCKETS, order: int = 1,
+def score_quality(documents: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None, *, buckets: int = BUCKETS, order: int = 1,
                   min_words: int = MIN_WORDS, max_repeated_percent: int = MAX_REPEATED_PERCENT,
                   min_score: float = MIN_SCORE) -> DataFrame:
     """Rule counts, likelihood-ratio score and verdict for every document."""
-    ratios = log_ratios(documents, trusted, buckets, order)
+    ratios = log_ratios(documents, trusted, rejected, buckets, order)
     table = constant_array(ratios, "int")
     text = F.coalesce(F.col("text"), F.lit(""))
 
@@ -155,12 +170,18 @@ def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_source(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
 
 
+def rejected_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that people marked as bad."""
+    return read_source(spark, sf_dir, "labels").where("quality = 0").select("doc_id")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule counts, score and verdict of every document."""
-    return score_quality(read_source(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
+    return score_quality(read_source(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir),
+                         rejected_documents(spark, sf_dir))
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the filter keeps, all their columns unchanged."""
-    verdict = score_quality(documents, trusted_documents(spark, sf_dir))
+    verdict = score_quality(documents, trusted_documents(spark, sf_dir), rejected_documents(spark, sf_dir))
     return documents.join(verdict.where("kept").select("doc_id"), "doc_id", "left_semi")

@@ -12,7 +12,9 @@ import xxhash
 
 from creditpit.llm import decontamination, personal_data, quality_ratio, repeats, simhash
 from creditpit.llm.storage import Scratch
+from creditpit.sources import read_source
 
+from ..conftest import data_dir
 from .data import documents, odd_texts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -68,6 +70,16 @@ def test_quality_ratio_tells_noise_from_trusted_text(spark):
     assert {r["doc_id"] for r in scored if r["kept"]} == set(range(60))
 
 
+def test_quality_filter_finds_junk_with_few_trusted_documents(spark):
+    source = read_source(spark, data_dir("sf0.01"), "documents")
+    labels = read_source(spark, data_dir("sf0.01"), "labels")
+    good, bad = labels.where("quality = 1"), labels.where("quality = 0")
+    few = good.where("pmod(xxhash64(doc_id), 10) = 0")
+    scored = quality_ratio.score_quality(source, few, bad).where("NOT base_failed").select("doc_id", "kept")
+    assert scored.join(bad, "doc_id").where("kept").count() == 0
+    assert scored.join(good, "doc_id").where("NOT kept").count() == 0
+
+
 @pytest.mark.parametrize("block", [4, simhash.BLOCK])
 def test_near_duplicates(spark, small_batches, block):
     base = " ".join(f"w{i % 97}" for i in range(900))
