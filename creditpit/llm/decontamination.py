@@ -34,9 +34,14 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), NOT_WORD), "")
 
 
+def _lower(text: Column) -> Column:
+    """Lower case with one form of sigma, whose lower case otherwise depends on the letters around it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _loose_hashes(text: Column) -> Column:
     """A hash per word that ignores the case of every letter: cheap, and never misses a match."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD), "")
+    words = F.array_remove(F.split(_lower(F.coalesce(text, F.lit(""))), NOT_WORD), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -52,7 +57,7 @@ def benchmark_ngrams(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     items = benchmark.select("item_id", normalised_words(F.col("text")).alias("words"))
     ngrams = items.select("item_id", "words", F.explode(starts(F.col("words"))).alias("at")).select(
         "item_id", F.slice("words", F.col("at") + 1, window).alias("gram"))
-    loose = F.transform("gram", lambda w: F.xxhash64(F.lower(w)))
+    loose = F.transform("gram", lambda w: F.xxhash64(_lower(w)))
     slot = bind(loose, lambda h: F.coalesce(*[
         F.when(F.size(h) == n, _slot(h, F.lit(0), min(n, HEAD))) for n in range(1, window + 1)]))
     return (ngrams.select(F.array_join("gram", " ").alias("gram"), F.size("gram").alias("length"),

@@ -70,6 +70,14 @@ def test_quality_ratio_tells_noise_from_trusted_text(spark):
     assert {r["doc_id"] for r in scored if r["kept"]} == set(range(60))
 
 
+def test_benchmark_words_with_a_final_sigma_are_found(spark):
+    # Made-up Greek words; the first sigma before the full stop is lower-cased by what follows it.
+    text = "ΟΔΟΣ.ΑΒ ΓΔ"
+    table = documents(spark, [text, "other words"])
+    found = decontamination.contamination_report(table, table.where("doc_id = 0").selectExpr("doc_id AS item_id", "text"))
+    assert {r["doc_id"]: r["n_hit"] for r in found.collect()} == {0: 3, 1: 0}
+
+
 def test_quality_filter_finds_junk_with_few_trusted_documents(spark):
     source = read_source(spark, data_dir("sf0.01"), "documents")
     labels = read_source(spark, data_dir("sf0.01"), "labels")
