@@ -58,17 +58,17 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def repeated_payloads(pages: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``(page_id, refers_to)`` for every page whose payload a page with a larger id has too."""
+    """``(page_id, digest, refers_to)`` for every page whose payload a page with a larger id has too."""
     keyed = pages.where(F.octet_length("html") >= min_bytes).where("page_id IS NOT NULL").select(
         "page_id", F.sha1("html").alias("digest"))
     last = keyed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return keyed.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return keyed.join(last, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Writes all pages and returns the manifest, one row per file; run it once and store it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, out, refers = [], None, (None, None)
+        made, out, noted, refers = [], None, None, {}
 
         def finish():
             store.move(f"{path}.open", path)
@@ -77,14 +77,18 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_BYTES, fi
         for batch in batches:
             for page_id, url, html, target in zip(*(c.to_pylist() for c in batch.columns)):
                 if target is not None:
-                    refers = page_id, target
+                    if page_id != noted:
+                        noted, refers = page_id, {}
+                    refers[html] = target
                     continue
                 if out is None:
                     name = task_file(folder, f"-{len(made):04d}.warc.gz")
                     store, path = open_folder(name)
                     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     out, records, size = store.open_output_stream(f"{path}.open", compression=None), 0, 0
-                member = gzip.compress(record(page_id, url, (html or "").encode(), refers[1] if page_id == refers[0] else None), 6, mtime=0)
+                payload = (html or "").encode()
+                target = refers.get(sha1(payload).hexdigest()) if refers and page_id == noted else None
+                member = gzip.compress(record(page_id, url, payload, target), 6, mtime=0)
                 out.write(member)
                 records, size = records + 1, size + len(member)
                 if size >= file_bytes:
@@ -98,8 +102,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_BYTES, fi
             yield pa.RecordBatch.from_pylist(made)
 
     own = pages.select(F.col("page_id").cast("long"), "url", "html", F.lit(None).cast("long").alias("refers_to"))
-    # A page's pointer travels as a row of its own and sorts right before the page.
-    notes = repeated_payloads(own, min_bytes).select("page_id", F.lit(None).alias("url"), F.lit(None).alias("html"), "refers_to")
+    # A pointer travels as a row of its own, with the payload's digest as its html, and sorts before the pages of its page_id.
+    notes = repeated_payloads(own, min_bytes).select("page_id", F.lit(None).alias("url"), F.col("digest").alias("html"), "refers_to")
     return (own.union(notes).repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("refers_to").desc_nulls_last())
             .mapInArrow(run, "file string, records long, bytes long"))
 

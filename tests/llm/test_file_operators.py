@@ -107,6 +107,16 @@ def test_archives(spark):
     assert warc.read_archives(scratch.store(warc.write_archives(pages.limit(0), scratch.folder()))).collect() == []
 
 
+def test_archives_keep_both_payloads_of_a_repeated_page_id(spark):
+    # Made-up pages; page 1 occurs twice, and only one of its payloads occurs again.
+    rows = [(1, "u", "a" * 500), (1, "u", "b" * 500), (2, "u", "a" * 500)]
+    scratch = Scratch(spark, "test")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = warc.read_archives(scratch.store(warc.write_archives(pages, scratch.folder(), min_bytes=1))).collect()
+    assert sorted((r["page_id"], r["refers_to"] or 0, bytes(r["payload"] or b"")[:1]) for r in got) == [
+        (1, 0, b"b"), (1, 2, b""), (2, 0, b"a")]
+
+
 def test_classifier_on_held_out_texts(spark):
     good = [f"{t or ''} the tree and house number {i}" for i, t in enumerate(odd_texts(9)[9:])]
     noise = [" | ".join(t.split()[:80]) + " |" for t in good[::2]]
