@@ -34,13 +34,17 @@ REMEMBERED = 400_000
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens."""
+    """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens.
 
-    def __init__(self, path: str):
+    A special token's spelling in a text becomes its id, or with ``plain`` the ids of ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._whole = Tokenizer.from_file(path)
+        self._whole.encode_special_tokens = plain
         # Texts that hold a special token's spelling are left to the tokenizer as well.
         self._added = "|".join(re.escape(t.content) for t in self._whole.get_added_tokens_decoder().values()) or r"\x00"
         self._parts: dict[str, bytes] = {}
@@ -127,6 +131,6 @@ def _packed(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The encoder of this process; tasks that follow each other in one worker share its memory."""
-    return Encoder(path)
+    return Encoder(path, plain)
