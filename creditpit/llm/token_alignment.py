@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gc
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,20 +26,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpit.llm.storage import Scratch
-from creditpit.llm.tokens import encoder
+from creditpit.llm.tokens import MARK, encoder, gathered, spelled
 from creditpit.sources import read_source
 
 #: A linked pair of ids is one number: the first tokenizer's id times this, plus the second's.
 SHIFT = 1 << 32
-#: Windows remembered by a worker; beyond it the memory is emptied (about 400 bytes each). Windows of
+#: Windows remembered by a worker; beyond it the memory is emptied (about 600 bytes each). Windows of
 #: more tokens than LONG rarely recur and aren't remembered.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 LONG = 64
 #: Texts are aligned in groups of about so many bytes.
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 4 << 20
 #: Pair counts of at most so many rows (about 50 MB) are broadcast; larger ones are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
+#: Tokens of each kind, the groups as text, and the linked pairs as 64-bit integers.
+Window = tuple[int, int, str, bytes]
+NOTHING: Window = (0, 0, "", b"")
+#: Stands for a part whose bytes a tokenizer doesn't reproduce.
+UNLIKE: Window = (-1, -1, "", b"")
+
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "links array<struct<pair: long, times: long>>")
 
@@ -51,8 +58,8 @@ class _Vocabulary:
         self.length = np.array([len(t) for t in tokens], np.int64)
         self.spaced = np.array([t[:1] == b" " for t in tokens])
 
-    def spell(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
+    def spell(self, ids: bytes) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, memoryview(ids).cast("I")))
 
 
 def _byte_level(path: str) -> _Vocabulary:
@@ -87,31 +94,71 @@ class Aligner:
         # Every id as text with what can follow it: first tokenizer's, then second's.
         sizes = (len(self._tokens_a.bytes),) * 2 + (len(self._tokens_b.bytes),) * 3
         self._spelled = [f"{i}{mark}" for mark, size in zip(",|,;\n", sizes) for i in range(size)]
-        self._windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self._parts: dict[str, Window] = {}
+        self._windows: dict[tuple[bytes, bytes], Window] = {}
 
     def align(self, texts: pa.Array) -> Iterator[tuple[int, int, str, np.ndarray]]:
         """For each text: tokens of each kind, its groups as text, and the id pairs of its links."""
         spaced = pc.binary_join_element_wise("", pc.fill_null(texts, ""), " ")
-        plain = pc.fill_null(texts, "").to_pylist()
-        texts_windows = [self._cut(text, a, np.array(b, "<u4")) for text, a, b in
-                         zip(plain, self._a.encode(spaced), self._b.encode(plain, num_threads=1))]
-        found = [list(map(self._windows.get, windows)) for _, _, windows in texts_windows]
-        new = self._align(list({key for (_, _, windows), known in zip(texts_windows, found) if None in known
-                                for key, window in zip(windows, known) if window is None}))
-        for (n_a, n_b, windows), known in zip(texts_windows, found):
-            if None in known:
-                known = [window or new[key] for key, window in zip(windows, known)]
-            yield n_a, n_b, ";".join([w[0] for w in known]), np.frombuffer(b"".join([w[1] for w in known]), "<i8")
-        if len(self._windows) + len(new) > REMEMBERED:
-            self._windows.clear()
-        self._windows.update((key, w) for key, w in new.items() if len(key[0]) + len(key[1]) <= 4 * LONG)
-
-    def _cut(self, text: str, a: np.ndarray, b: np.ndarray) -> tuple[int, int, list[tuple[bytes, bytes]]]:
-        """Tokens of each kind, and the id tuples of each window. A window starts where the tokens
-        before it end together and both next tokens start with a space."""
+        parts = self._a.parts(spaced)
+        windows = self._part_windows(parts.distinct)
+        n_a, n_b, groups, links = zip(*windows)
+        n_a, n_b = np.array(n_a), np.array(n_b)
+        n_links = np.fromiter(map(len, links), np.int64, len(links)) // 8
+        links = np.frombuffer(b"".join(links), "<i8")
+        unlike = bool((n_a < 0).any())
+        for k, own in enumerate(parts.each()):
+            if own is None or unlike and (n_a[own] < 0).any():
+                yield self._whole(texts[k].as_py() or "")
+                continue
+            own = own[1:]  # what is before the first space is empty
+            yield int(n_a[own].sum()), int(n_b[own].sum()), ";".join(map(groups.__getitem__, own.tolist())), gathered(links, n_links, own)
+
+    def _part_windows(self, parts: list[str]) -> list[Window]:
+        """The window of each part: both tokenizers have a shared end before its space or line end."""
+        found = list(map(self._parts.get, parts))
+        new = [part for part, window in zip(parts, found) if window is None]
+        if new:
+            a = list(map(self._a.new_part_ids, new))
+            # The second tokenizer puts a space before each text, which a part that starts a line doesn't have.
+            b = [array("I", ids[1:] if part[:1] == "\n" else ids).tobytes() for part, ids in
+                 zip(new, self._b.encode([part.replace(MARK, "") for part in new], num_threads=1))]
+            keys = list(zip(a, b))
+            text, whole_a, whole_b = "".join(map(spelled, new)).encode(), b"".join(a), b"".join(b)
+            alike = keys
+            if not self._tokens_a.spell(whole_a) == self._tokens_b.spell(whole_b) == text:
+                alike = [key for part, key in zip(new, keys) if self._tokens_a.spell(key[0]) == self._tokens_b.spell(key[1]) == spelled(part).encode()]
+            aligned = {(b"", b""): NOTHING} | self._remembered({key for key in alike if key[0]})
+            windows = {part: aligned.get(key, UNLIKE) for part, key in zip(new, keys)}
+            found = [window or windows[part] for part, window in zip(parts, found)]
+            if len(self._parts) + len(new) > REMEMBERED:
+                self._parts.clear()
+            self._parts |= windows
+        return found
+
+    def _remembered(self, keys: set[tuple[bytes, bytes]]) -> dict[tuple[bytes, bytes], Window]:
+        """The window of each pair of id tuples, from memory if it is there."""
+        known = self._windows
+        found = {key: known[key] for key in keys if key in known}
+        new = self._align([key for key in keys if key not in found])
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+        known.update((key, w) for key, w in new.items() if len(key[0]) + len(key[1]) <= 4 * LONG)
+        return found | new
+
+    def _whole(self, text: str) -> tuple[int, int, str, np.ndarray]:
+        """A text that isn't cut before it is encoded."""
+        keys = self._cut(text, self._a.whole_ids(" " + text), np.array(self._b.encode(text), "<u4"))
+        found = self._remembered(set(keys))
+        n_a, n_b, groups, links = zip(*[found[key] for key in keys]) if keys else ((), (), (), ())
+        return sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(links), "<i8")
+
+    def _cut(self, text: str, a: np.ndarray, b: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """The id tuples of each window. A window starts where the tokens before it end together and both
+        next tokens start with a space. None if the text isn't reproduced."""
         expected = b" " + text.encode()
-        if not text or self._tokens_a.spell(a) != expected or self._tokens_b.spell(b) != expected:
-            return 0, 0, []
+        if not text or self._tokens_a.spell(a.tobytes()) != expected or self._tokens_b.spell(b.tobytes()) != expected:
+            return []
         starts = []
         for ids, tokens in ((a, self._tokens_a), (b, self._tokens_b)):
             length = tokens.length[ids]
@@ -123,10 +170,10 @@ class Aligner:
         for ids, cuts in ((a, at_a[i]), (b, at_b[j])):
             data, cuts = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
             raw.append([data[x:y] for x, y in zip(cuts, cuts[1:])])
-        return len(a), len(b), list(zip(*raw))
+        return list(zip(*raw))
 
-    def _align(self, windows: list[tuple[bytes, bytes]]) -> dict[tuple[bytes, bytes], tuple[str, bytes]]:
-        """The groups as text and the linked pairs of each window. The windows are laid end to end, as both
+    def _align(self, windows: list[tuple[bytes, bytes]]) -> dict[tuple[bytes, bytes], Window]:
+        """The alignment of each window. The windows are laid end to end, as both
         tokenizers' ids of a window cover the same bytes."""
         if not windows:
             return {}
@@ -147,7 +194,7 @@ class Aligner:
         order[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = 2 * size_a + b + size_b * closes
         texts = "".join(map(self._spelled.__getitem__, order.tolist())).split("\n")
         cuts = [0, *(8 * np.searchsorted(ends, last, "right")).tolist()]
-        return {key: (text, links[x:y]) for key, text, x, y in zip(windows, texts, cuts, cuts[1:])}
+        return {key: (len(key[0]) // 4, len(key[1]) // 4, text, links[x:y]) for key, text, x, y in zip(windows, texts, cuts, cuts[1:])}
 
 
 @lru_cache(maxsize=1)

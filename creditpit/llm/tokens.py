@@ -12,6 +12,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,33 @@ PLAIN = re.compile(rf"( ?[{LATIN}]+)([!-&(-/:-@\[-`{{-~]*)")
 REMEMBERED = 400_000
 
 
+@dataclass
+class Parts:
+    """Texts as distinct parts: the parts, which of them follow each other, where each text's start, and
+    which texts aren't cut."""
+
+    distinct: list[str]
+    which: np.ndarray
+    cuts: np.ndarray
+    whole: np.ndarray
+
+    def each(self) -> Iterator[np.ndarray | None]:
+        """The numbers of each text's parts; None for one that isn't cut."""
+        for a, b, whole in zip(self.cuts[:-1], self.cuts[1:], self.whole):
+            yield None if whole else self.which[a:b]
+
+
+def spelled(part: str) -> str:
+    """The text of a part: a space before it belongs to it, unless it starts a text or a line."""
+    return part[1:] if part[:1] == MARK else part if part[:1] == "\n" else " " + part
+
+
+def gathered(flat: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The values of some parts joined in order; ``flat`` has those of all parts, ``sizes`` their numbers."""
+    n = sizes[own]
+    return flat[np.repeat((np.cumsum(sizes) - sizes)[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+
 class Encoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens.
 
@@ -65,35 +93,39 @@ class Encoder:
             start = stop
 
     def _group(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        parts = self.parts(texts)
+        ids = [self.part_ids(part) for part in parts.distinct]
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        for k, own in enumerate(parts.each()):
+            yield self.whole_ids(texts[k].as_py()) if own is None else gathered(flat, sizes, own)
+
+    def parts(self, texts: pa.Array) -> Parts:
+        """Texts cut where no piece crosses; none may be null."""
         unsafe = pc.or_(pc.match_substring_regex(texts, UNSAFE), pc.match_substring_regex(texts, self._added, ignore_case=True))
         # A mark before the first part of a text tells it from parts with a space before them.
         marked = pc.binary_join_element_wise(MARK, pc.if_else(unsafe, "", texts), "")
         parts = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
         coded = parts.flatten().dictionary_encode()
-        ids = [self._remembered(part) for part in coded.dictionary.to_pylist()]
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
-        which = coded.indices.to_numpy()
-        cuts = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        whole = unsafe.to_numpy(zero_copy_only=False)
-        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if whole[k]:
-                yield np.array(self._whole.encode(texts[k].as_py(), add_special_tokens=False).ids, "<u4")
-                continue
-            own = which[a:b]
-            n = sizes[own]
-            yield flat[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-
-    def _remembered(self, part: str) -> bytes:
+        return Parts(coded.dictionary.to_pylist(), coded.indices.to_numpy(), parts.offsets.to_numpy() - parts.offsets[0].as_py(),
+                     unsafe.to_numpy(zero_copy_only=False))
+
+    def whole_ids(self, text: str) -> np.ndarray:
+        return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def part_ids(self, part: str) -> bytes:
         ids = self._parts.get(part)
         if ids is None:
             if len(self._parts) > REMEMBERED:
                 self._parts.clear()
-            spaced = part[1:] if part[:1] == MARK else part if part[:1] == "\n" else " " + part
-            ids = self._parts[part] = self._part(spaced) if spaced else b""
+            ids = self._parts[part] = self.new_part_ids(part)
         return ids
 
+    def new_part_ids(self, part: str) -> bytes:
+        """The ids of a part; only its words are remembered."""
+        text = spelled(part)
+        return self._part(text) if text else b""
+
     def _part(self, part: str) -> bytes:
         plain = PLAIN.fullmatch(part)
         if plain is None:
