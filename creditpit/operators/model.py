@@ -53,7 +53,12 @@ def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label",
                  max_iter: int = D.MAX_ITER):
-    """Binary logistic regression on MLlib defaults: intercept, standardisation, no penalty."""
+    """Binary logistic regression on MLlib defaults: intercept, standardisation, no penalty.
+
+    None when there are no rows. Rows of one class give a model that always predicts it.
+    """
+    if train.isEmpty():
+        return None
     data = train.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
     return LogisticRegression(maxIter=max_iter, featuresCol="features", labelCol="label").fit(data)
 
@@ -69,8 +74,11 @@ def score(model, df: DataFrame, features: str = "features", keep=()) -> DataFram
     """Add ``probability`` (of label 1) and ``prediction`` (1 above 0.5) to each row.
 
     The fitted coefficients are applied as a built-in expression, the same logistic
-    function the model's own transform computes, without a per-row model object.
+    function the model's own transform computes, without a per-row model object. Without a model
+    (None) the probability is null and the prediction 0.
     """
+    if model is None:
+        return df.select(*keep, F.lit(None).cast("double").alias("probability"), F.lit(0).alias("prediction"))
     margin = linear_score(features, model.coefficients.toArray(), model.intercept)
     p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     return df.select(*keep, p1.alias("probability"),

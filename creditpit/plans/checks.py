@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditpit import defaults as D
-from creditpit.functions import clean_int, clean_number, parse_date, plain_int, plain_number, to_double
+from creditpit.functions import clean_identifier, clean_int, clean_number, parse_date, plain_int, plain_number, to_double
+from creditpit.operators.linking import linked_groups
 from creditpit.operators.quality import Rule, rule_counts, with_rates
 from creditpit.plans.silver import income_rule, loan_count_rule, scrubbed_attributes, scrubbed_financials
 from creditpit.sources.sinks import write_table
-from creditpit.sources.tables import read_sources, read_table, table_path
+from creditpit.sources.tables import read_source, read_sources, read_table, table_path
 from creditpit.workspace import run_folder
 
 NATURAL_KEYS = {
@@ -201,3 +204,19 @@ def dq_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return with_rates(out).select(
         "table_name", F.col("rule").alias("check_name"), "bad_rows", "total_rows", "bad_rate", "severity")
+
+
+def link_customer_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which customer identifiers belong to one person: they differ only in spaces around them, or share a
+    valid identifier number."""
+    from creditpit.plans.layers import write_and_read
+
+    tables = {name: read_source(spark, sf_dir, name) for name in D.SOURCES}
+    every = reduce(DataFrame.union, [t.select(F.col(D.CUSTOMER).alias("id")) for t in tables.values()]).where("id IS NOT NULL").distinct()
+    number = clean_identifier("SSN")
+    numbers = tables[D.ATTRIBUTES].where(number.rlike(r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z")).select(
+        F.col(D.CUSTOMER).alias("id"), F.concat(F.lit("number "), number).alias("value"))
+    names = every.select("id", F.concat(F.lit("id "), F.trim("id")).alias("value"))
+    linked = linked_groups(names.union(numbers), lambda df, name: write_and_read(spark, df, name))
+    sizes = linked.groupBy("least").agg(F.count(F.lit(1)).alias("ids"))
+    return linked.join(sizes, "least").select(F.col("id").alias(D.CUSTOMER), F.col("least").alias("person_id"), "ids")

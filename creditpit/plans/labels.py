@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -252,3 +252,21 @@ def vintage_curve(rows: DataFrame, dpd: int = D.LABEL_DPD) -> DataFrame:
 def vintage_default_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Default rate by origination month and months on book."""
     return vintage_curve(delinquency_rows(spark, sf_dir))
+
+
+def roll_rates(rows: DataFrame) -> DataFrame:
+    """How often loans move from one number of missed instalments to another within a calendar month.
+
+    A loan's state on a date is the largest number among its rows, so repeated rows count once. Dates at a month's end
+    move to the next month's last day.
+    """
+    states = rows.where(F.col(D.LOAN).isNotNull()).groupBy(D.LOAN, D.DATE).agg(F.max("installments_missed").alias("missed_to"))
+    before = states.select(D.LOAN, F.add_months(D.DATE, 1).alias(D.DATE), F.col("missed_to").alias("missed_from"))
+    moves = before.join(states, [D.LOAN, D.DATE]).groupBy("missed_from", "missed_to").agg(F.count(F.lit(1)).alias("moves"))
+    every = F.sum("moves").over(Window.partitionBy("missed_from"))  # one row per pair of states
+    return moves.select("missed_from", "missed_to", "moves", (F.col("moves") / every).alias("share"))
+
+
+def arrears_roll_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly moves of loans between numbers of missed instalments, to choose a default definition."""
+    return roll_rates(delinquency_rows(spark, sf_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditpit import defaults as D
@@ -85,12 +85,13 @@ def customer_hash_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_default_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fitted coefficients of the default model: the intercept, then one per feature."""
+    """Fitted coefficients of the default model: the intercept, then one per feature. They are null
+    when there are no training rows."""
     training = _training(spark, sf_dir)
-    cols = feature_columns(training)
+    terms = ["intercept", *feature_columns(training)]
     model = fitted(split_sides(assembled(training)))
-    coef = [float(x) for x in model.coefficients.toArray()]
-    rows = [("intercept", 0, float(model.intercept))] + [(c, i + 1, coef[i]) for i, c in enumerate(cols)]
+    fit = [None] * len(terms) if model is None else [model.intercept, *model.coefficients.toArray()]
+    rows = [(term, i, None if x is None else float(x)) for i, (term, x) in enumerate(zip(terms, fit))]
     return spark.createDataFrame(rows, "term string, position int, coefficient double")
 
 
@@ -131,11 +132,7 @@ def validate_out_of_time(rows: DataFrame, cutoff=D.OOT_CUTOFF) -> DataFrame:
     """
     spark = rows.sparkSession
     rows = rows.withColumn("dataset_split", split_tag(D.DATE, cutoff))
-    train = rows.where(F.col("dataset_split") == "Train")
-    if train.isEmpty():
-        scored = rows.select("dataset_split", "label", F.lit(None).cast("double").alias("probability"))
-    else:
-        scored = score(fit_logistic(train), rows, keep=["dataset_split", "label"])
+    scored = score(fit_logistic(rows.where(F.col("dataset_split") == "Train")), rows, keep=["dataset_split", "label"])
     sides = ["Train", "OOT"]
     auc = roc_auc_table(
         scored.select("label", *[F.when(F.col("dataset_split") == s, F.col("probability")).alias(s) for s in sides]), sides)
@@ -168,14 +165,95 @@ def predict_unlabelled_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = assembled(training)
     young = gold.where((F.col("installment_num") == 0) & F.col(D.LOAN).isNotNull()).join(
         labels.select(D.CUSTOMER, D.LOAN), [D.CUSTOMER, D.LOAN], "left_anti")
-    if rows.isEmpty():
-        return young.select(*CARRY, F.lit(None).cast("double").alias("probability"))
     complete = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
     scored = score(fit_logistic(rows), young.select(*CARRY, F.array(*[F.col(c).cast("double") for c in cols]).alias("features")),
                    keep=[*CARRY, "features"])
     return scored.select(*CARRY, F.when(complete, F.col("probability")).alias("probability"))
 
 
+def dropout_report(loans: DataFrame, labels: DataFrame, usable: DataFrame) -> DataFrame:
+    """How many loans of the silver ledger reach the model, and where the others are lost.
+
+    ``usable`` are the rows that a model can train on. The three tables are grouped by loan at once.
+    """
+    pair, no = [D.CUSTOMER, D.LOAN], F.lit(False)
+    marks = ["known", "opened", "labelled", "defaulted", "complete"]
+
+    def marked(df, **given):
+        return df.select(*pair, *[given.get(m, no).alias(m) for m in marks])
+
+    yes = F.lit(True)
+    rows = (marked(loans, known=yes, opened=F.coalesce(F.col("installment_num") == 0, no))
+            .union(marked(labels, labelled=yes, defaulted=F.coalesce(F.col("label") == 1, no)))
+            .union(marked(usable, complete=yes)))
+    each = (rows.where(F.col(D.LOAN).isNotNull()).groupBy(*pair).agg(*[F.bool_or(m).alias(m) for m in marks]).where("known")
+            .select("defaulted", F.when(~F.col("labelled"), "no_label").when(~F.col("opened"), "no_origination")
+                    .when(~F.col("complete"), "incomplete_features").otherwise("usable").alias("outcome")))
+    found = each.groupBy("outcome").agg(F.count(F.lit(1)).alias("loans"), F.count_if("defaulted").alias("defaults"))
+    outcomes = loans.sparkSession.createDataFrame(
+        [(o,) for o in ("no_label", "no_origination", "incomplete_features", "usable")], "outcome string")
+    out = outcomes.join(found, "outcome", "left").fillna(0)
+    every = F.sum("loans").over(Window.partitionBy())  # four rows
+    rate = F.when(F.col("outcome") != "no_label", F.try_divide("defaults", "loans"))
+    return out.select("outcome", "loans", F.try_divide("loans", every).alias("share"), "defaults", rate.alias("default_rate"))
+
+
+def training_dropouts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where loans are lost between the ledger and the model's training rows, with their default rates."""
+    from creditpit.plans.layers import write_and_read
+
+    loans, profile, clicks = silver_tables(spark, sf_dir)
+    loans = write_and_read(spark, loans, "silver_loan_ledger")
+    labels = write_and_read(spark, label_store(delinquency_rows(spark, sf_dir)), "gold_label_store")
+    return dropout_report(loans, labels, assembled(training_table(feature_store(loans, profile, clicks), labels)))
+
+
+def risk_bands(scored: DataFrame, bands: int = 10, ranges: int = 128) -> DataFrame:
+    """Rows ranked by ``probability``, riskiest first, in bands whose sizes differ by one at most.
+
+    Rows of equal probability are counted together, those with label 1 first, so ties never gather in one
+    task. Ranks are a prefix sum over ranges of similar size, then within each range.
+    """
+    counts = scored.groupBy("probability").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("good"))
+    cuts = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    found = counts.agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.percentile_approx("probability", cuts).alias("cuts")).first()
+    total, positives = found["n"] or 0, found["good"] or 0
+    limits = F.array(*[F.lit(x) for x in found["cuts"] or [0.0]])
+    place = F.coalesce(F.size(F.filter(limits, lambda x: x > F.col("probability"))), F.lit(ranges))
+    counts = counts.withColumn("range", place)
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = counts.groupBy("range").agg(F.sum("n").alias("size")).select("range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    higher = Window.partitionBy("range").orderBy(F.desc_nulls_last("probability")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (counts.withColumn("above", F.coalesce(F.sum("n").over(higher), F.lit(0))).join(F.broadcast(starts), "range")
+              .withColumn("first", F.col("start") + F.col("above")))
+    # The band that a rank falls into: the first ``total % bands`` bands hold one row more than the others.
+    size, larger = divmod(total, bands)
+
+    def band_of(rank):
+        return F.when(rank < larger * (size + 1), F.floor(rank / (size + 1))).otherwise(
+            larger + F.floor((rank - larger * (size + 1)) / max(size, 1))).cast("int")
+
+    def start_of(band):
+        return band * size + F.least(band, F.lit(larger))
+
+    parts = ranked.withColumn("band", F.explode(F.sequence(band_of(F.col("first")), band_of(F.col("first") + F.col("n") - 1))))
+    low, high = F.greatest("first", start_of(F.col("band"))), start_of(F.col("band") + 1)
+    parts = parts.withColumns({"rows": F.least(F.col("first") + F.col("n"), high) - low,
+                               "positives": F.greatest(F.lit(0), F.least(F.col("first") + F.col("good"), high) - low)})
+    out = parts.groupBy("band").agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"),
+                                    F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability"))
+    captured = F.sum("positives").over(Window.orderBy("band"))  # one row per band
+    return out.select((F.col("band") + 1).alias("band"), "rows", "positives", (F.col("positives") / F.col("rows")).alias("default_rate"),
+                      "min_probability", "max_probability", F.try_divide(captured, F.lit(positives)).alias("captured_share"))
+
+
+def default_risk_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out loans in ten bands of falling default risk, to choose where to stop lending."""
+    from creditpit.plans.layers import write_and_read
+
+    return risk_bands(write_and_read(spark, score_loans(spark, sf_dir), "scored_loans"))
+
+
 def single_feature_leakage_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feature, its AUC alone against the label, flagging suspiciously perfect separation."""
     training = _training(spark, sf_dir)

@@ -212,7 +212,7 @@ def median_impute_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     med = q["m"]
     lo, hi = D.AGE_RANGE
     return s.select(
-        D.CUSTOMER, D.DATE, F.col("Age").alias("age_raw"), med.cast("double").alias("median_age"),
+        D.CUSTOMER, D.DATE, F.col("Age").alias("age_clean"), med.cast("double").alias("median_age"),
         F.when(is_invalid("Age", lo, hi), med).otherwise(F.col("Age")).cast("double").alias("Age"),
     )
 

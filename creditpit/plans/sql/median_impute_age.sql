@@ -6,6 +6,6 @@ attr_repaired AS (
   SELECT Customer_ID, (CASE WHEN regexp_full_match(snapshot_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(snapshot_date AS DATE) END) AS snapshot_date, Name,
          CAST(CASE WHEN age IS NULL OR age < 18 OR age > 100 THEN (SELECT m FROM attr_median) ELSE age END AS DOUBLE) AS Age,
          SSN, Occupation FROM attr_scrubbed)
-SELECT Customer_ID, snapshot_date, age AS age_raw, CAST((SELECT m FROM attr_median) AS DOUBLE) AS median_age,
+SELECT Customer_ID, snapshot_date, age AS age_clean, CAST((SELECT m FROM attr_median) AS DOUBLE) AS median_age,
   CAST(CASE WHEN age IS NULL OR age < 18 OR age > 100 THEN (SELECT m FROM attr_median) ELSE age END AS DOUBLE) AS Age
 FROM attr_scrubbed

@@ -33,6 +33,8 @@ QUERIES = {
     "label_date_rerun": labels.label_date_rerun,
     "portfolio_arrears_summary": labels.portfolio_arrears_summary,
     "vintage_default_curve": labels.vintage_default_curve,
+    "arrears_roll_rates": labels.arrears_roll_rates,
+    "link_customer_ids": checks.link_customer_ids,
     "null_key_quarantine": checks.null_key_quarantine,
     "unparseable_value_report": checks.unparseable_value_report,
     "duplicate_key_report": checks.duplicate_key_report,
