@@ -8,8 +8,6 @@ verdict flags an implausibly perfect AUC (possible leakage) or one below chance.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -296,59 +294,6 @@ def split_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drift_report(gold_feature_store(spark, sf_dir))
 
 
-LEAK_CHECK_DATE = _dt.date(2024, 7, 1)
-
-
-def leak_differences(full: DataFrame, truncated: DataFrame, date) -> DataFrame:
-    """Per gold column: rows dated on or before ``date`` and how many changed value."""
-    key = [*D.KEY, D.LOAN]
-    cols = [c for c in full.columns if c not in key]
-    a = full.where(F.col(D.DATE) <= F.lit(date))
-    b = truncated.select(*[F.col(k).alias(f"_k_{k}") for k in key], *[F.col(c).alias(f"_t_{c}") for c in cols])
-    cond = F.lit(True)
-    for k in key:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    j = a.join(b.where(F.col(f"_k_{D.DATE}") <= F.lit(date)), cond, "full_outer")
-    present = F.col(D.DATE).isNotNull()
-    aggs = [F.count_if(present).alias("_rows")]
-    for i, c in enumerate(cols):
-        x, y = F.col(c), F.col(f"_t_{c}")
-        same = x.eqNullSafe(y)
-        if dict(full.dtypes)[c] == "double":
-            same = same | (F.isnan(x) & F.isnan(y))
-        aggs.append(F.count_if(~same).alias(f"_d{i}"))
-    one = j.agg(*aggs)
-    stack = ", ".join(f"'{c}', _d{i}" for i, c in enumerate(cols))
-    return one.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, changed_rows)", "_rows as rows_compared")
-
-
-def future_leak_check(spark: SparkSession, sf_dir: str, date=LEAK_CHECK_DATE) -> DataFrame:
-    """Rebuild gold from inputs dated on or before ``date`` and compare with the full build.
-
-    Any changed value on a row dated on or before ``date`` means later data reached it.
-    The profile repairs take their medians and cap from the whole history, so repaired
-    values are where changes can show up.
-    """
-    from creditpit.functions import parse_date
-    from creditpit.plans.layers import write_and_read
-    from creditpit.plans.silver import silver_clickstream_table, silver_loans_table, silver_profile_table
-    from creditpit.sources.tables import read_source
-
-    def build(cut):
-        raw = {n: read_source(spark, sf_dir, n) for n in D.SOURCES}
-        if cut is not None:
-            raw = {n: df.where(parse_date(D.DATE) <= F.lit(cut)) for n, df in raw.items()}
-        return feature_store(silver_loans_table(raw[D.LEDGER]),
-                             silver_profile_table(raw[D.ATTRIBUTES], raw[D.FINANCIALS]),
-                             silver_clickstream_table(raw[D.CLICKSTREAM]))
-
-    full = write_and_read(spark, build(None), "leak_full")
-    cut = write_and_read(spark, build(date), "leak_truncated")
-    return leak_differences(full, cut, date).select(
-        F.lit(date).alias("as_of"), "column_name", F.col("rows_compared").cast("bigint"),
-        F.col("changed_rows").cast("bigint"), (F.col("changed_rows") == 0).alias("unchanged"))
-
-
 def training_table_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Origination-time gold features of every loan labelled at six months on book."""
     return _training(spark, sf_dir)

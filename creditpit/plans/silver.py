@@ -13,7 +13,7 @@ smallest by the other columns (ascending, nulls last) survives, so reruns agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditpit import defaults as D
@@ -109,12 +109,17 @@ def repaired_financials(raw: DataFrame) -> DataFrame:
     """
     s, stats = with_quantiles(scrubbed_financials(raw), {
         "median": ("Num_of_Loan", 0.5), "cap": ("Annual_Income", D.INCOME_CAP_PROBABILITY)})
+    return s.withColumns(financial_repairs(stats["median"], stats["cap"])).drop("_quantiles")
+
+
+def financial_repairs(median: Column, cap: Column) -> dict[str, Column]:
+    """Invalid loan counts become the median; missing or negative incomes 0, and the others at most the cap."""
     lo, hi = D.NUM_OF_LOAN_RANGE
     inc = F.col("Annual_Income")
-    return s.withColumns({
-        "Num_of_Loan": F.when(is_invalid("Num_of_Loan", lo, hi), stats["median"]).otherwise(F.col("Num_of_Loan")),
-        "Annual_Income": F.when(is_invalid(inc, 0), F.lit(0.0)).when(inc > stats["cap"], stats["cap"]).otherwise(inc),
-    }).drop("_quantiles")
+    return {
+        "Num_of_Loan": F.when(is_invalid("Num_of_Loan", lo, hi), median).otherwise(F.col("Num_of_Loan")),
+        "Annual_Income": F.when(is_invalid(inc, 0), F.lit(0.0)).when(inc > cap, cap).otherwise(inc),
+    }
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -123,8 +128,12 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 def silver_profile_table(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """One cleaned profile per customer-date present on both sides."""
-    attr = _keyed(repaired_attributes(attributes))
-    fin = _keyed(repaired_financials(financials))
+    return merged_profile(repaired_attributes(attributes), repaired_financials(financials))
+
+
+def merged_profile(attributes: DataFrame, financials: DataFrame) -> DataFrame:
+    """Repaired attributes and financials, deduplicated and joined."""
+    attr, fin = _keyed(attributes), _keyed(financials)
     # A further column that both sides have is taken from the attributes.
     more = further_columns(attr, D.PROFILE_COLUMNS)
     fin_more = further_columns(fin, (*D.PROFILE_COLUMNS, *more))

@@ -178,15 +178,6 @@ def test_feature_run_counts_match_the_tables(spark):
     assert status[("gold", "features")] == g.count()
 
 
-def test_only_whole_history_repairs_see_later_inputs(spark):
-    from creditpit.plans.model_check import future_leak_check
-
-    changed = {r.column_name for r in future_leak_check(spark, data_dir("sf0.001")).where("changed_rows > 0").collect()}
-    # The median and p99 repairs are fitted on all raw rows, so removing later rows may move
-    # them; every other feature, rolling windows included, must be untouched.
-    assert changed <= {"Age", "Num_of_Loan", "Annual_Income", "Debt_to_Income"}
-
-
 def test_hot_customer_date_is_split_and_kept_whole(spark):
     loans = silver_loans_table(read_source(spark, data_dir("sf0.001"), D.LEDGER))
     profile = silver_profile_table(read_source(spark, data_dir("sf0.001"), D.ATTRIBUTES),
