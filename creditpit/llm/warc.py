@@ -151,7 +151,8 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(held, schema)
 
     files = manifest.select("file")
-    return files.repartition("file").mapInArrow(
+    # Without a number, Spark would gather the few rows of the manifest, and with them all reading, in one task.
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(
         run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 

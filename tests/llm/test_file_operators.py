@@ -97,6 +97,7 @@ def test_archives(spark):
     scratch = Scratch(spark, "test")
     manifest = scratch.store(warc.write_archives(pages, scratch.folder(), file_bytes=600))
     assert manifest.count() > 1
+    assert warc.read_archives(manifest).rdd.getNumPartitions() >= min(manifest.count(), 3)  # not all in one task
     got = {r["page_id"]: r for r in warc.read_archives(manifest).collect()}
     assert len(got) == 9 and got[None]["record_type"] == "response"
     for i, _, html, _ in rows:
