@@ -16,7 +16,7 @@ _LETTERS = re.compile("[^\\W\\d_]+")
 def shape(word: str) -> str:
     """The word with letters as one ``a`` a run and digits as one ``9`` each, at most five a run;
     punctuation at its end is left out."""
-    word = _LETTERS.sub("a", word[:64].rstrip(".,;:!?"))
+    word = _LETTERS.sub("a", word.rstrip(".,;:!?"))
     return re.sub("9{5,}", "99999", re.sub("[0-9]", "9", word))
 
 
