@@ -105,14 +105,14 @@ class Aligner:
         n_a, n_b, groups, links = zip(*windows)
         n_a, n_b = np.array(n_a), np.array(n_b)
         n_links = np.fromiter(map(len, links), np.int64, len(links)) // 8
-        links = np.frombuffer(b"".join(links), "<i8")
+        starts, links = np.cumsum(n_links) - n_links, np.frombuffer(b"".join(links), "<i8")
         unlike = bool((n_a < 0).any())
         for k, own in enumerate(parts.each()):
             if own is None or unlike and (n_a[own] < 0).any():
                 yield self._whole(texts[k].as_py() or "")
                 continue
             own = own[1:]  # what is before the first space is empty
-            yield int(n_a[own].sum()), int(n_b[own].sum()), ";".join(map(groups.__getitem__, own.tolist())), gathered(links, n_links, own)
+            yield int(n_a[own].sum()), int(n_b[own].sum()), ";".join(map(groups.__getitem__, own.tolist())), gathered(links, starts, n_links, own)
 
     def _part_windows(self, parts: list[str]) -> list[Window]:
         """The window of each part: both tokenizers have a shared end before its space or line end."""

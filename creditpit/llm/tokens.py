@@ -55,10 +55,10 @@ def spelled(part: str) -> str:
     return part[1:] if part[:1] == MARK else part if part[:1] == "\n" else " " + part
 
 
-def gathered(flat: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The values of some parts joined in order; ``flat`` has those of all parts, ``sizes`` their numbers."""
+def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The values of some parts joined in order; ``flat`` has those of all parts, each from its start."""
     n = sizes[own]
-    return flat[np.repeat((np.cumsum(sizes) - sizes)[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    return flat[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 class Encoder:
@@ -97,8 +97,9 @@ class Encoder:
         ids = [self.part_ids(part) for part in parts.distinct]
         flat = np.frombuffer(b"".join(ids), "<u4")
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
         for k, own in enumerate(parts.each()):
-            yield self.whole_ids(texts[k].as_py()) if own is None else gathered(flat, sizes, own)
+            yield self.whole_ids(texts[k].as_py()) if own is None else gathered(flat, starts, sizes, own)
 
     def parts(self, texts: pa.Array) -> Parts:
         """Texts cut where no piece crosses; none may be null."""
