@@ -8,6 +8,8 @@ windows, for any number of score columns in one pass; MLlib's evaluator with
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -85,25 +87,20 @@ def score(model, df: DataFrame, features: str = "features", keep=()) -> DataFram
                      F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
 
 
-def roc_auc_table(df: DataFrame, score_cols, label: str = "label", buckets: int = 128,
-                  accuracy: int = 10000) -> DataFrame:
-    """Exact AUC of each score column against a 0/1 label, all columns in one pass.
+def _scored_labels(df: DataFrame, cols, label: str, keep=()) -> DataFrame:
+    """``(column_name, value, label)`` of every usable score, as rows."""
+    long = df.unpivot([label, *keep], [F.col(c).cast("double").alias(c) for c in cols], "column_name", "value")
+    return long.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col(label).isin(0, 1))
 
-    Returns ``(column_name, n, positives, negatives, auc)``. Rows with a null or NaN score
-    (or label) are left out per column; ``auc`` is null when a class is missing. AUC is the
-    chance that a positive scores above a negative, ties counting one half.
 
-    Scores collapse to distinct values with their positive and negative counts. The
-    negatives ranked below a value are a two-level prefix sum: a sketch cuts each
-    column's distinct values into ``buckets`` ranges of similar size, a window over the
-    bucket totals gives the negatives before each range, and a window within a range
-    gives the rest. No window partition holds more than one range of one column.
+def _ranked_values(counts: DataFrame, buckets: int, accuracy: int) -> DataFrame:
+    """Adds ``pos_below`` and ``neg_below``, the labels ranked below each value, to rows of
+    ``(column_name, value, pos, neg)``.
+
+    A two-level prefix sum: a sketch cuts each column's distinct values into ``buckets`` ranges of
+    similar size, a window over the bucket totals gives what lies before each range, and a window
+    within a range gives the rest. No window partition holds more than one range of one column.
     """
-    cols = list(score_cols)
-    long = df.unpivot([label], [F.col(c).cast("double").alias(c) for c in cols], "column_name", "value")
-    long = long.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col(label).isin(0, 1))
-    counts = long.groupBy("column_name", "value").agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     cuts = [i / buckets for i in range(1, buckets)]
     # One row per column with its range bounds: a broadcast bounded by the request.
     bounds = counts.groupBy("column_name").agg(
@@ -111,16 +108,38 @@ def roc_auc_table(df: DataFrame, score_cols, label: str = "label", buckets: int
     tagged = counts.join(F.broadcast(bounds), "column_name").withColumn(
         "range", F.size(F.filter("bounds", lambda b: b < F.col("value")))).drop("bounds")
     before = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = tagged.groupBy("column_name", "range").agg(F.sum("neg").alias("range_neg")).withColumn(
-        "neg_before_range", F.coalesce(F.sum("range_neg").over(before), F.lit(0)))
-    within = (Window.partitionBy("column_name", "range").orderBy("value")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    fine = tagged.withColumn("neg_before_value", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    wins = F.col("pos").cast("double") * (
-        F.col("neg_before_range") + F.col("neg_before_value") + 0.5 * F.col("neg"))
-    per = fine.join(ranges.select("column_name", "range", "neg_before_range"), ["column_name", "range"]).groupBy(
-        "column_name").agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("w"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    within = Window.partitionBy("column_name", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    sides = ("pos", "neg")
+    ranges = tagged.groupBy("column_name", "range").agg(*[F.sum(s).alias(s) for s in sides]).select(
+        "column_name", "range", *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"{s}_before") for s in sides])
+    fine = tagged.select("*", *[F.coalesce(F.sum(s).over(within), F.lit(0)).alias(f"{s}_within") for s in sides])
+    return fine.join(ranges, ["column_name", "range"]).select(
+        "column_name", "value", *sides, *[(F.col(f"{s}_before") + F.col(f"{s}_within")).alias(f"{s}_below") for s in sides])
+
+
+def _label_counts() -> list[Column]:
+    return [F.sum("pos").alias("pos"), F.sum("neg").alias("neg")]
+
+
+def roc_auc_table(df: DataFrame, score_cols, label: str = "label", buckets: int = 128,
+                  accuracy: int = 10000) -> DataFrame:
+    """Exact AUC of each score column against a 0/1 label, all columns in one pass.
+
+    Returns ``(column_name, n, positives, negatives, auc)``. Rows with a null or NaN score
+    (or label) are left out per column; ``auc`` is null when a class is missing. AUC is the
+    chance that a positive scores above a negative, ties counting one half.
+    """
+    cols = list(score_cols)
+    counts = _scored_labels(df, cols, label).groupBy("column_name", "value").agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    return _auc_of_ranks(_ranked_values(counts, buckets, accuracy), cols)
+
+
+def _auc_of_ranks(ranked: DataFrame, cols) -> DataFrame:
+    wins = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
+    per = ranked.groupBy("column_name").agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("w"))
+    names = ranked.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     pos, neg = F.coalesce("positives", F.lit(0)), F.coalesce("negatives", F.lit(0))
     return names.join(per, "column_name", "left").select(
         "column_name", (pos + neg).cast("bigint").alias("n"), pos.cast("bigint").alias("positives"),
@@ -128,6 +147,51 @@ def roc_auc_table(df: DataFrame, score_cols, label: str = "label", buckets: int
         F.when((pos > 0) & (neg > 0), F.col("w") / (pos.cast("double") * neg)).alias("auc"))
 
 
+def auc_intervals(df: DataFrame, score_cols, cluster: str, label: str = "label", confidence: float = 0.95,
+                  buckets: int = 128, accuracy: int = 10000) -> DataFrame:
+    """AUC of each score column with its confidence interval, and whether it can be chance.
+
+    Adds ``(clusters, std_error, lower, upper, signal)`` to the columns of ``roc_auc_table``. The
+    error is DeLong's, from how each row ranks among those of the other class, summed per
+    ``cluster`` first: the rows of one customer resemble each other, so a large account counts as one
+    observation and not as thousands. With a key of its own for each row it is the plain DeLong error.
+    ``signal`` is ``higher`` or ``lower`` when the interval lies above or below 0.5, else ``chance``.
+    With one class or fewer than two clusters a class, the error and all that follows from it is null.
+    Rows with a null cluster form one cluster.
+    """
+    cols = list(score_cols)
+    parts = _scored_labels(df.withColumn("_cluster", F.col(cluster)), cols, label, ["_cluster"]).groupBy(
+        "column_name", "value", "_cluster").agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    ranked = _ranked_values(parts.groupBy("column_name", "value").agg(*_label_counts()), buckets, accuracy)
+    auc = _auc_of_ranks(ranked, cols)
+
+    # How far each row's share of won comparisons lies from the AUC, added up per cluster.
+    below = ranked.select("column_name", "value", (F.col("neg_below") + 0.5 * F.col("neg")).alias("lost_to"),
+                          (F.col("pos_below") + 0.5 * F.col("pos")).alias("won_by"))
+    placed = parts.join(below, ["column_name", "value"]).join(F.broadcast(auc.where("auc IS NOT NULL")), "column_name")
+    shift_pos = F.col("pos") * (F.col("lost_to") / F.col("negatives") - F.col("auc"))
+    shift_neg = F.col("neg") * (1 - F.col("won_by") / F.col("positives") - F.col("auc"))
+    per = placed.groupBy("column_name", "_cluster").agg(
+        F.sum(shift_pos).alias("p"), F.sum(shift_neg).alias("q"), *_label_counts())
+    sums = per.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("clusters"), F.count_if(F.col("pos") > 0).alias("kp"), F.count_if(F.col("neg") > 0).alias("kn"),
+        F.sum(F.col("p") * F.col("p")).alias("pp"), F.sum(F.col("q") * F.col("q")).alias("qq"), F.sum(F.col("p") * F.col("q")).alias("pq"))
+    m, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
+    variance = (F.col("pp") * F.col("kp") / (F.col("kp") - 1) / (m * m) + F.col("qq") * F.col("kn") / (F.col("kn") - 1) / (n * n)
+                + 2 * F.col("pq") * F.col("clusters") / (F.col("clusters") - 1) / (m * n))
+    error = F.when((F.col("kp") > 1) & (F.col("kn") > 1), F.sqrt(F.greatest(variance, F.lit(0.0))))
+    z, known = NormalDist().inv_cdf(0.5 + confidence / 2), F.col("std_error").isNotNull()
+    return auc.join(sums, "column_name", "left").select(
+        "column_name", "n", "positives", "negatives", "auc", F.coalesce("clusters", F.lit(0)).alias("clusters"),
+        error.alias("std_error"),
+    ).select(
+        "*", F.when(known, F.greatest(F.lit(0.0), F.col("auc") - z * F.col("std_error"))).alias("lower"),
+        F.when(known, F.least(F.lit(1.0), F.col("auc") + z * F.col("std_error"))).alias("upper"),
+    ).select(
+        "*", F.when(F.col("lower") > 0.5, "higher").when(F.col("upper") < 0.5, "lower").when(known, "chance").alias("signal"))
+
+
 def roc_auc_evaluated(df: DataFrame, score_col: str, label: str = "label") -> DataFrame:
     """One row ``(auc, positives, negatives)``; AUC of the score against the label.
 

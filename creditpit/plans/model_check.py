@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditpit import defaults as D
 from creditpit.operators.model import (
     assemble_features,
+    auc_intervals,
     auc_verdict,
     feature_columns,
     fit_logistic,
@@ -262,6 +263,17 @@ def single_feature_leakage_screen(spark: SparkSession, sf_dir: str) -> DataFrame
         .when(F.col("separation") > D.AUC_LEAKAGE, "possible_leakage").otherwise("ok"))
 
 
+def auc_confidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How sure the AUC of each feature, and of the default model on held-out customers, is.
+
+    One row per feature and one named ``probability``. Customers, not loans, count as observations.
+    """
+    training = _training(spark, sf_dir)
+    rows = split_sides(assembled(training))
+    return auc_intervals(training, feature_columns(training), D.CUSTOMER).unionByName(
+        auc_intervals(scored_test(rows, fitted(rows)), ["probability"], D.CUSTOMER))
+
+
 def label_balance_by_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Default rate of the training table by dataset split."""
     return _training(spark, sf_dir).groupBy("dataset_split").agg(
