@@ -1,13 +1,14 @@
 """Removes passages that an earlier document already has.
 
-Every window of ``window`` words is judged, level by level. The first level looks at runs of
-about half that length: of the runs inside each window, the one with the least hash stands for
-it, which picks the same run wherever the window occurs. Only runs found in two documents or more
-are extended to the full length, and only those windows are compared in the second level. Text
-that occurs once, most of a corpus, is never looked at again.
+Every run of ``window`` words is judged, level by level. The first level looks at short runs: of those
+inside each run of the next length, the one with the least hash stands for it, which picks the same
+one wherever the text occurs. Only runs found in two documents or more are extended, to twice their
+length, until none is left or the window is reached. Text that occurs once, most of a corpus, is
+never looked at again.
 
-At each level rows meet by hash, sorted by document, and are read as a stream: a passage that a
-third of all documents share takes no more memory than one that two share.
+At each level rows meet by the hash of the whole run, sorted by document, and are read as a stream in
+constant memory. What a task can settle among its own documents doesn't go there: of a passage
+that a third of all documents share, each batch sends a few rows.
 
 Defined cases: a null text has no words; a document without an id is left as it is and removes
 nothing elsewhere; rows with the same id never remove each other's words; a document's own
@@ -16,10 +17,11 @@ repeats stay; texts shorter than the window stay; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ from creditpit.llm.storage import Scratch
 from creditpit.sources import read_source
 
 WINDOW = 13
+SHORTEST = 7
+#: Runs that a task compares among themselves at once (about 100 bytes each).
+BATCH = 1 << 19
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,163 +78,170 @@ def anchors(words: np.ndarray, window: int, short: int) -> tuple[np.ndarray, np.
     return runs, place
 
 
-def _documents(batches, columns):
-    for batch in batches:
-        texts = batch.column(columns).cast(pa.binary())
-        for k in range(batch.num_rows):
-            yield batch, k, texts[k].as_py() or b""
+def fold(doc: np.ndarray, tag: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring places of a text as one span: the first place in the upper 32 bits, how many in the lower."""
+    if not len(doc):
+        return doc, tag, place
+    cuts = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1]) | (place[1:] != place[:-1] + 1))))
+    return doc[cuts], tag[cuts], place[cuts] << 32 | np.diff(np.concatenate((cuts, [len(doc)])))
 
 
-def _batched(rows: Iterator[tuple], schema: pa.Schema, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-    """Record batches from tuples of equally long arrays."""
-    held, n = [], 0
-    for row in rows:
-        held.append(row)
-        n += len(row[0])
-        if n >= size:
-            yield _batch(held, schema)
-            held, n = [], 0
-    if held:
-        yield _batch(held, schema)
+def unfold(spans: np.ndarray) -> np.ndarray:
+    """Every place in the spans, once and in order."""
+    count = spans & 0xFFFFFFFF
+    return np.unique(np.repeat((spans >> 32) - np.cumsum(count) + count, count) + np.arange(count.sum()))
 
 
-def _batch(held, schema):
-    columns = [np.concatenate(c) if isinstance(c[0], np.ndarray) else [x for part in c for x in part] for c in zip(*held)]
-    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+def _settled(runs: np.ndarray, doc: np.ndarray, later: bool) -> np.ndarray:
+    """Which rows of one batch are known to be repeats without looking at other batches.
 
-
-def short_runs(documents: DataFrame, window: int, short: int) -> DataFrame:
-    """``(hash, doc_id, tag, place)``: the short runs that stand for some window."""
-    schema = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int32()), ("place", pa.int32())])
-
-    def rows(batches):
-        for batch, k, text in _documents(batches, 2):
-            runs, place = anchors(word_hashes(text), window, short)
-            place = np.unique(place)
-            if len(place):
-                yield (runs[place].view(np.int64), np.full(len(place), batch.column(0)[k].as_py()),
-                       np.full(len(place), batch.column(1)[k].as_py(), np.int32), place.astype(np.int32))
-
-    return documents.mapInArrow(lambda b: _batched(rows(b), schema), "hash long, doc_id long, tag int, place int")
-
-
-def shared_runs(runs: DataFrame) -> DataFrame:
-    """``(doc_id, tag, place)`` of the runs that occur in two documents or more."""
-    schema = pa.schema([("doc_id", pa.int64()), ("tag", pa.int32()), ("place", pa.int32())])
-
-    def found(batches):
-        last, first, waiting = None, None, []  # the rows of a hash's first document wait for a second one
+    With ``later`` these are all but the rows of a run's first document. Otherwise they are all rows of a
+    run that two documents have, but for two that tell other batches so.
+    """
+    order = np.lexsort((doc, runs))
+    h, d = runs[order], doc[order]
+    cuts = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
+    ends = np.concatenate((cuts[1:], [len(h)]))
+    if later:
+        known = d != np.repeat(d[cuts], ends - cuts)
+    else:
+        shared = d[cuts] != d[ends - 1]
+        known = np.repeat(shared, ends - cuts)
+        known[cuts[shared]] = known[ends[shared] - 1] = False
+    out = np.empty(len(h), bool)
+    out[order] = known
+    return out
+
+
+def _candidates(documents: DataFrame, pick: Callable, later: bool, size: int) -> DataFrame:
+    """``(key, known, doc_id, tag, span)`` of the runs that ``pick(words, places)`` chooses from each text.
+
+    Undecided runs are keyed by their hash and settled ones by their document.
+    """
+    schema = pa.schema([("key", pa.int64()), ("known", pa.bool_()), ("doc_id", pa.int64()), ("tag", pa.int64()), ("span", pa.int64())])
+
+    def batch_of(held):
+        runs, doc, tag, place = map(np.concatenate, zip(*held))
+        known = _settled(runs, doc, later)
+        done = fold(doc[known], tag[known], place[known])
+        rest = ~known
+        columns = [(runs[rest], _mix(done[0].view(np.uint64) * ODD)), (np.zeros(rest.sum(), bool), np.ones(len(done[0]), bool)),
+                   (doc[rest], done[0]), (tag[rest], done[1]), (place[rest] << 32 | 1, done[2])]
+        arrays = [np.concatenate([part.view(np.int64) if part.dtype == np.uint64 else part for part in c]) for c in columns]
+        return pa.record_batch([pa.array(x) for x in arrays], schema=schema)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            texts, spans = batch.column("text").cast(pa.binary()), batch.column("spans")
+            for k, (doc, tag) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("tag").to_pylist())):
+                places = unfold(spans[k].values.to_numpy()) if spans[k].is_valid else None
+                runs, place = pick(word_hashes(texts[k].as_py() or b""), places)
+                if len(place):
+                    held.append((runs, np.full(len(place), doc), np.full(len(place), tag), place))
+                    n += len(place)
+                if n >= size:
+                    yield batch_of(held)
+                    held, n = [], 0
+        if held:
+            yield batch_of(held)
+
+    return documents.select("doc_id", "tag", "text", "spans").mapInArrow(rows, "key long, known boolean, doc_id long, tag long, span long")
+
+
+def _repeated(candidates: DataFrame, later: bool) -> DataFrame:
+    """``(doc_id, tag, spans)``: the runs found in two documents or more; with ``later``, only those
+    that a document with a smaller id has too."""
+    schema = pa.schema([("doc_id", pa.int64()), ("tag", pa.int64()), ("span", pa.int64())])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, first, waiting = None, None, []  # rows of a run's first document wait for a second one
         for batch in batches:
+            known = batch.column(1)
+            yield pa.record_batch(batch.filter(known).columns[2:], schema=schema)
+            batch = batch.filter(pc.invert(known))
             if not batch.num_rows:
                 continue
-            h, doc, tag, place = (c.to_numpy() for c in batch.columns)
+            h, doc = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            rows = pa.record_batch(batch.columns[2:], schema=schema)
             cuts = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
-            sizes = np.diff(np.concatenate((cuts, [len(h)])))
-            owner = doc[cuts].copy()
+            ends = np.concatenate((cuts[1:], [len(h)]))
+            owner = doc[cuts]
             if h[0] == last:
-                owner[0] = first
-                if doc[sizes[0] - 1] != first:
+                owner = np.concatenate(([first], owner[1:]))
+            repeated = doc != np.repeat(owner, ends - cuts)
+            if not later:
+                shared = repeated[ends - 1]
+                if h[0] == last and shared[0]:
                     yield from waiting
+                if h[0] != last or shared[0] or len(cuts) > 1:
                     waiting = []
-            else:
-                waiting = []
-            shared = np.repeat(doc[cuts + sizes - 1] != owner, sizes)
-            if h[0] == last and doc[0] != first:
-                shared[:sizes[0]] = True
-            yield doc[shared], tag[shared], place[shared]
-            open_end = slice(cuts[-1], len(h))
-            if not shared[-1]:
-                waiting.append((doc[open_end], tag[open_end], place[open_end]))
+                repeated = np.repeat(shared, ends - cuts)
+                if not shared[-1]:
+                    waiting.append(rows.slice(cuts[-1]))
             last, first = h[-1], owner[-1]
+            yield rows.filter(pa.array(repeated))
 
-    met = runs.repartition("hash").sortWithinPartitions("hash", "doc_id")
-    return met.mapInArrow(lambda b: _batched(found(b), schema), "doc_id long, tag int, place int")
+    met = candidates.repartition("key").sortWithinPartitions("key", "doc_id")
+    return met.mapInArrow(found, "doc_id long, tag long, span long").groupBy("doc_id", "tag").agg(F.collect_list("span").alias("spans"))
 
 
-def full_windows(documents: DataFrame, window: int, short: int) -> DataFrame:
-    """``(hash, doc_id, tag, start, windows)`` for each shared run: the windows it stands for.
+def run_lengths(window: int, shortest: int) -> list[int]:
+    """The lengths of the levels: each twice the one before, or one less, up to ``window``."""
+    lengths = [window]
+    while lengths[0] >= 2 * shortest - 1 and lengths[0] > 1:
+        lengths.insert(0, -(-lengths[0] // 2))
+    return lengths
 
-    ``documents`` has the places of its shared runs; ``windows`` holds the hashes of neighbouring
-    windows from ``start`` on, as bytes.
-    """
-    schema = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("tag", pa.int32()), ("start", pa.int32()), ("windows", pa.binary())])
-
-    def rows(batches):
-        for batch, k, text in _documents(batches, 2):
-            words = word_hashes(text)
-            runs, place = anchors(words, window, short)
-            whole = run_hashes(words, window).view(np.int64)
-            cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(place) else place
-            ends = np.concatenate((cuts[1:], [len(place)]))
-            kept = np.isin(place[cuts], np.array(batch.column(3)[k].as_py()))
-            cuts, ends = cuts[kept], ends[kept]
-            if len(cuts):
-                yield (runs[place[cuts]].view(np.int64), np.full(len(cuts), batch.column(0)[k].as_py()),
-                       np.full(len(cuts), batch.column(1)[k].as_py(), np.int32), cuts.astype(np.int32),
-                       [whole[a:b].tobytes() for a, b in zip(cuts, ends)])
-
-    return documents.mapInArrow(lambda b: _batched(rows(b), schema), "hash long, doc_id long, tag int, start int, windows binary")
-
-
-def later_windows(windows: DataFrame) -> DataFrame:
-    """``(doc_id, tag, start)`` of the windows that also start in a document with a smaller id."""
-    schema = pa.schema([("doc_id", pa.int64()), ("tag", pa.int32()), ("start", pa.int32())])
-
-    def found(batches):
-        last, known = None, {}  # of the hash read last: each window's first document
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            h, doc, tag, start = (c.to_numpy() for c in batch.columns[:4])
-            packed = batch.column(4)
-            counts = packed.to_numpy(zero_copy_only=False)
-            sizes = np.fromiter(map(len, counts), np.int64, len(counts)) // 8
-            whole = np.frombuffer(b"".join(counts), np.int64)
-            row = np.repeat(np.arange(len(h)), sizes)
-            at = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            group = np.cumsum(np.concatenate(([0], h[1:] != h[:-1])))[row]
-            # Rows are sorted by document, so a window's first row has its first document.
-            order = np.lexsort((row, whole, group))
-            new = np.concatenate(([True], (group[order][1:] != group[order][:-1]) | (whole[order][1:] != whole[order][:-1])))
-            owner = doc[row[order]][np.flatnonzero(new)]
-            keys = whole[order][new]
-            if h[0] == last:
-                for k in np.flatnonzero(group[order][new] == 0):
-                    owner[k] = known.get(keys[k], owner[k])
-            later = doc[row[order]] > owner[np.cumsum(new) - 1]
-            picked = order[later]
-            yield doc[row[picked]], tag[row[picked]], at[picked].astype(np.int32)
-            final = group[order][new] == group[-1]
-            fresh = dict(zip(keys[final].tolist(), owner[final].tolist()))
-            known = known | fresh if h[-1] == last else fresh
-            last = h[-1]
 
-    met = windows.repartition("hash").sortWithinPartitions("hash", "doc_id")
-    return met.mapInArrow(lambda b: _batched(found(b), schema), "doc_id long, tag int, start int")
+def _picker(lengths: list[int], level: int) -> Callable:
+    """Which runs of a text to compare at a level, given the places that the level before left."""
+    length = lengths[level]
+
+    def stand_ins(words, _):
+        runs, place = anchors(words, lengths[1], length)
+        place = np.unique(place)
+        return runs[place], place
+
+    def extended(words, places):
+        runs = run_hashes(words, length)
+        if level == 0:
+            return runs, np.arange(len(runs))
+        if level == 1:
+            place = np.flatnonzero(np.isin(anchors(words, length, lengths[0])[1], places))
+        else:
+            place = places[np.isin(places + length - lengths[level - 1], places)]
+        return runs[place], place
+
+    return stand_ins if level == 0 and len(lengths) > 1 else extended
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = WINDOW, shortest: int = SHORTEST, size: int = BATCH) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept_text)``: each text without the words of repeated windows.
 
-    Words that stay are joined by single spaces.
+    Words that stay are joined by single spaces. ``shortest`` is the least length to start from, and
+    ``size`` how many runs a task compares among themselves before it sends them on.
     """
     scratch = Scratch(documents.sparkSession, "repeats")
-    short = -(-window // 2)
-    tagged = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("tag"), "text")
+    tagged = documents.select(F.col("doc_id").cast("long"), F.hash("text").cast("long").alias("tag"), "text")
     named = tagged.where("doc_id IS NOT NULL")
-    shared = scratch.store(shared_runs(short_runs(named, window, short)).groupBy("doc_id", "tag")
-                           .agg(F.collect_list("place").alias("places")))
-    removed = scratch.store(later_windows(full_windows(named.join(shared, ["doc_id", "tag"]), window, short))
-                            .groupBy("doc_id", "tag").agg(F.collect_list("start").alias("starts")))
+    lengths = run_lengths(window, shortest)
+    left = None
+    for level in range(len(lengths)):
+        texts = named.withColumn("spans", F.lit(None).cast("array<long>")) if left is None else named.join(left, ["doc_id", "tag"])
+        later = level == len(lengths) - 1
+        left = scratch.store(_repeated(_candidates(texts, _picker(lengths, level), later, size), later))
+        if left.isEmpty():
+            break
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, starts in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("starts")):
+            for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans")):
                 words = (text or b"").split()
                 gone = np.zeros(len(words) + 1, np.int64)
-                if starts.is_valid:
-                    first = np.unique(starts.values.to_numpy())
+                if spans.is_valid:
+                    first = unfold(spans.values.to_numpy())
                     gone[first] += 1
                     np.subtract.at(gone, np.minimum(first + window, len(words)), 1)
                 stays = np.cumsum(gone)[:-1] == 0
@@ -239,7 +251,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed_words, pa.int64()),
                                    pa.array(kept_text, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return tagged.join(removed, ["doc_id", "tag"], "left").select("doc_id", "text", "starts").mapInArrow(
+    return tagged.join(left, ["doc_id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

@@ -131,21 +131,32 @@ def test_segments_always_have_one_with_a_bit_at_most():
             assert min(sum(a <= b < a + w for b in bits) for a, w in segments) <= 1
 
 
-@pytest.mark.parametrize("window", [13, 4])
-def test_remove_repeats(spark, small_batches, window):
+@pytest.mark.parametrize(("window", "size"), [(13, 1 << 19), (13, 50), (4, 1), (30, 2000), (90, 1)])
+def test_remove_repeats(spark, small_batches, window, size):
     texts = odd_texts(3)
     words = {i: (t or "").encode().split() for i, t in enumerate(texts)}
     first: dict = {}
     for i, own in words.items():
         for k in range(len(own) - window + 1):
             first.setdefault(tuple(own[k:k + window]), i)
-    got = {r["doc_id"]: r for r in repeats.remove_repeats(documents(spark, texts), window).collect()}
+    got = {r["doc_id"]: r for r in repeats.remove_repeats(documents(spark, texts), window, size=size).collect()}
     for i, own in words.items():
         gone = {k + j for k in range(len(own) - window + 1) if first[tuple(own[k:k + window])] < i for j in range(window)}
         kept = b" ".join(w for k, w in enumerate(own) if k not in gone).decode()
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_text"]) == (len(own), len(gone), kept)
 
 
+def test_a_passage_in_every_document_sends_few_rows_to_its_task(spark):
+    texts = [f"w{i} " * 3 + " ".join(f"common{k}" for k in range(20)) + f" x{i}" * 3 for i in range(2000)]
+    named = documents(spark, texts).selectExpr("doc_id", "0L AS tag", "text", "CAST(NULL AS array<long>) AS spans")
+    lengths = repeats.run_lengths(13, 7)
+    for level, later in ((0, False), (0, True)):
+        pick = repeats._picker(lengths if not later else [13], level)
+        rows = repeats._candidates(named, pick, later, repeats.BATCH)
+        assert rows.where("NOT known").groupBy("key").count().agg({"count": "max"}).first()[0] <= 2 * 4  # four partitions
+        assert repeats._repeated(rows, later).count() == 2000 - later
+
+
 def test_benchmark_text(spark):
     def split(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
