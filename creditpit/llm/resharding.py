@@ -3,9 +3,11 @@
 Documents are first placed by a hash of their id and stored in files of one shard and section.
 Each section is made of blocks. From the shards' sizes and the capacities wanted, a
 minimum-cost flow says how many bytes go from which shard to which. Blocks are picked to carry
-it, whole sections before single blocks, and only the sections touched are rewritten.
+it, whole sections before single blocks, and only the sections touched are rewritten, into files
+of their new shard. So every file holds documents of one shard.
 
-Only one row per block reaches the driver: shards x sections x blocks, whatever the data size.
+One task writes one section, so there are more sections where there is more text. One row per block
+reaches the driver: at most 4,096 a shard, whatever the data size.
 
 Defined cases: a null text has no bytes but still counts one for its end; repeated rows are
 placed as often as they occur; rows with a null doc_id share a block; an empty table gives an
@@ -23,8 +25,9 @@ from creditpit.llm.storage import Scratch
 from creditpit.sources import read_source
 
 SHARDS = 16
-SECTIONS = 8
-BLOCKS = 64
+SECTION_BYTES = 128 << 20
+MIN_SECTIONS, MAX_SECTIONS = 8, 4096
+BLOCKS = 512
 
 
 def cheapest_flow(supply: list[int], room: list[int], cost: list[list[int]]) -> dict[tuple[int, int], int]:
@@ -85,13 +88,22 @@ def choose_blocks(blocks: dict[tuple[int, int, int], int], flow: dict[tuple[int,
     return moves
 
 
+def section_count(total: int, shards: int, section_bytes: int = SECTION_BYTES) -> int:
+    """Sections per shard, so that one holds about ``section_bytes`` of ``total``."""
+    return min(MAX_SECTIONS, max(MIN_SECTIONS, -(-total // (shards * section_bytes))))
+
+
 def shard(documents: DataFrame, scratch: Scratch, shards: int = SHARDS, capacities: list[float] | None = None,
-          sections: int = SECTIONS, blocks: int = BLOCKS) -> DataFrame:
-    """The stored documents ``(doc_id, text, size, shard, slot)`` after evening out.
+          section_bytes: int = SECTION_BYTES) -> DataFrame:
+    """The stored documents, with their ``shard`` after evening out.
 
-    ``capacities`` are the shares that shards shall hold; equal if left out.
+    ``capacities`` are the shares that shards shall hold; equal if left out. ``base`` is how many
+    documents of the shard come before those of the same ``old`` shard, ``section`` and ``block``.
     """
     spark = documents.sparkSession
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sections = section_count(text_bytes, shards, section_bytes)
+    blocks = max(1, BLOCKS // sections)
     key = F.pmod(F.xxhash64("doc_id"), F.lit(shards * sections * blocks))
     first = scratch.folder()
     (documents.select(F.col("doc_id").cast("long"), "text",
@@ -125,7 +137,10 @@ def shard(documents: DataFrame, scratch: Scratch, shards: int = SHARDS, capaciti
     columns = ["doc_id", "text", "size", "block", "old", "section", "shard", "base"]
     placed = stored.where(~is_touched).join(plan, ["old", "section", "block"]).select(columns)
     if touched:
-        placed = placed.union(scratch.store(stored.where(is_touched).join(plan, ["old", "section", "block"]).select(columns)))
+        second = scratch.folder()
+        (stored.where(is_touched).join(plan, ["old", "section", "block"]).repartition("shard", "old", "section")
+         .write.partitionBy("shard", "old", "section").parquet(second))
+        placed = placed.union(spark.read.schema(placed.schema).parquet(second).select(columns))
     return placed
 
 

@@ -11,12 +11,15 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creditpit.llm import packing, quality_model, resharding, token_files, warc
 from creditpit.llm.storage import Scratch
 from creditpit.llm.tokens import Encoder
+from creditpit.sources import read_source
 
+from ..conftest import data_dir
 from .data import documents, odd_texts
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -90,6 +93,28 @@ def test_shards(spark, capacities):
         assert abs(sum(r["size"] for r in own) - share * total) < 0.02 * total
 
 
+@pytest.mark.parametrize("section_bytes", [resharding.SECTION_BYTES, 2000])
+def test_every_file_holds_one_shard(spark, section_bytes):
+    table = documents(spark, [t if t is None else t[:3000] for t in odd_texts(8, 600)])
+    placed = resharding.shard(table, Scratch(spark, "test"), 4, [1, 1, 1, 3], section_bytes)
+    files = placed.select("*", F.input_file_name().alias("file")).groupBy("file").agg(
+        F.count_distinct("shard").alias("shards"), F.count_distinct("old", "section").alias("sections"),
+        F.max((F.col("old") != F.col("shard")).cast("int")).alias("moved"))
+    rows = files.collect()
+    assert all(r["shards"] == r["sections"] == 1 for r in rows)
+    assert {r["moved"] for r in rows} == {0, 1}
+    assert resharding.shard(table.limit(0), Scratch(spark, "test"), 4).collect() == []
+
+
+def test_document_shards_of_a_whole_table(spark):
+    source = {r["doc_id"]: (r["text"] or "").encode() for r in read_source(spark, data_dir("sf0.001"), "documents").collect()}
+    got = resharding.document_shards(spark, data_dir("sf0.001")).collect()
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in got} == {i: (len(t) + 1, crc32(t)) for i, t in source.items()}
+    assert len(got) == len(source) and {(r["law"], r["grown_shard"]) for r in got} == {("bytes", None)}
+    slots = sorted((r["shard"], r["slot"]) for r in got)
+    assert slots == [(s, k) for s in range(16) for k in range(sum(r["shard"] == s for r in got))]
+
+
 def test_archives(spark):
     big = "<p>été</p>" * 120
     rows = [(i, f"http://e.example/{i} x", h, "x") for i, h in enumerate([None, "", "small", "small", big, big, big + "!", big])]
