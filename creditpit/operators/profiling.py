@@ -1,7 +1,7 @@
 """Table profiling: counts, nulls, summary statistics, cardinality and distributions.
 
 Each report is a typed long table. Wide per-column statistics are computed in one
-aggregate per table; distinct counts are spread by value before they are added up, so
+aggregate per table; distinct counts go through a long form and two aggregations, so
 no single task holds a column's distinct values.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from creditpit.operators.columns import columns_of_kind, unpivot_values
 from creditpit.operators.quantiles import interpolated_quantiles, long_values
 
-PROFILE_MEASURES = {"distinct_values": "bigint", "mean": "double", "stddev": "double", "min": "double", "max": "double"}
+PROFILE_MEASURES = {"mean": "double", "stddev": "double", "min": "double", "max": "double"}
 
 
 def _union(parts):
@@ -160,16 +160,14 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: type, rows, nulls (NaN too for doubles), distinct count for
     text columns, and mean, sample deviation, min and max for double columns.
 
-    Everything comes from one aggregate over one scan. Spark spreads its distinct counts by value
-    before it adds them up, so no task holds all values of a column.
+    Nulls and statistics come from one aggregate. Distinct values are counted in a second scan, of the
+    text columns only: in the same aggregate, every row would be copied once per text column.
     """
     aggs, rows = [F.count(F.lit(1)).alias("_rows")], []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull() | F.isnan(c) if _is_float(f.dataType) else c.isNull()).alias(f"_nulls{i}"))
         measured = {}
-        if isinstance(f.dataType, T.StringType):
-            measured["distinct_values"] = F.count_distinct(c)
         if isinstance(f.dataType, T.DoubleType):
             v = F.when(~F.isnan(c), c)
             measured = {"mean": F.avg(v), "stddev": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
@@ -178,7 +176,12 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
             F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("_rows").alias("rows"), F.col(f"_nulls{i}").alias("nulls"),
             *[(F.col(f"_{key}{i}") if key in measured else F.lit(None)).cast(kind).alias(key) for key, kind in PROFILE_MEASURES.items()]))
-    return df.agg(*aggs).select(F.inline(F.array(*rows))).select(F.lit(name).alias("table_name"), "*")
+    out = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    if columns_of_kind(df, "string"):
+        out = out.join(cardinality({name: df}).drop("table_name"), "column_name", "left")
+    else:
+        out = out.withColumn("distinct_values", F.lit(None).cast("bigint"))
+    return out.select(F.lit(name).alias("table_name"), "column_name", "data_type", "rows", "nulls", "distinct_values", *PROFILE_MEASURES)
 
 
 def preview(df: DataFrame, n: int, order_by=None) -> DataFrame:
