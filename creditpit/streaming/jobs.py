@@ -136,9 +136,12 @@ def quality_count_stream(attributes: DataFrame, financials: DataFrame, report_pa
     rules = [(r.name, r.table) for r in (age_rule(), loan_count_rule(), income_rule())]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # A table without rows yet has its rules in the report too.
-        every = batch.sparkSession.createDataFrame(rules, "rule string, table_name string")
-        counted = every.join(batch, ["rule", "table_name"], "left").fillna(0, ["bad_rows", "total_rows"])
+        # A table without rows yet has its rules in the report too. They are added as zeros and not by a join,
+        # which leaves tasks of the batch unread where no rule meets them; their state would then not be stored.
+        every = batch.sparkSession.createDataFrame(rules, "rule string, table_name string").select(
+            "*", F.lit(0).cast("bigint").alias("bad_rows"), F.lit(0).cast("bigint").alias("total_rows"))
+        counted = every.unionByName(batch).groupBy("rule", "table_name").agg(
+            F.sum("bad_rows").alias("bad_rows"), F.sum("total_rows").alias("total_rows"))
         report = with_rates(counted).select("rule", "table_name", "bad_rows", "total_rows", "bad_rate", "severity")
         report.write.mode("overwrite").parquet(report_path)
 

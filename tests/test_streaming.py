@@ -121,3 +121,25 @@ def test_quality_counts_list_the_rules_of_an_empty_table(spark):
     _run(jobs.quality_count_stream(*streams, f"{root}/report", f"{root}/ck"))
     got = {r.rule: (r.bad_rows, r.total_rows, r.severity) for r in spark.read.parquet(f"{root}/report").collect()}
     assert got["age_out_of_range"] == (0, 0, "OK") and len(got) == 3
+
+
+def test_quality_counts_are_stored_when_the_batch_is_too_large_to_broadcast(spark):
+    root = tempfile.mkdtemp(prefix="creditpit-stream-")
+    attrs = "Customer_ID string, Name string, Age string, SSN string, Occupation string, snapshot_date string"
+    fins = ", ".join(f"{c} string" for c in ("Customer_ID", *D.FINANCIAL_NUMERIC, *D.FINANCIAL_TEXT, "snapshot_date"))
+    nfin = len(D.FINANCIAL_NUMERIC) + len(D.FINANCIAL_TEXT)
+    streams = []
+    # Invented profile rows made up for the test.
+    for name, schema, row in (("a", attrs, ("C1", "N", "17", "1", "x", "2024-01-01")),
+                              ("f", fins, ("C1",) + ("5",) * nfin + ("2024-01-01",))):
+        df = spark.createDataFrame([row], schema)
+        df.write.parquet(f"{root}/{name}")
+        streams.append(jobs.raw_stream(spark, f"{root}/{name}", df.schema))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        _run(jobs.quality_count_stream(*streams, f"{root}/report", f"{root}/ck"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    got = {r.rule: (r.bad_rows, r.total_rows) for r in spark.read.parquet(f"{root}/report").collect()}
+    assert got == {"age_out_of_range": (1, 1), "num_of_loan_out_of_range": (0, 1), "income_missing_or_negative": (0, 1)}
