@@ -24,7 +24,13 @@ from creditpit.operators.model import (
     score,
 )
 from creditpit.operators.temporal import split_tag
-from creditpit.plans.gold import customer_date_spine, feature_store, gold_feature_store, silver_tables, training_table
+from creditpit.plans.gold import (
+    customer_date_spine,
+    feature_store,
+    gold_feature_store,
+    silver_tables,
+    training_table,
+)
 from creditpit.plans.labels import delinquency_rows, label_store
 
 CARRY = [D.CUSTOMER, D.LOAN, D.DATE]
@@ -37,9 +43,16 @@ def _training(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_and_read(spark, _lazy_training(spark, sf_dir), "training_table")
 
 
+def origination_features(loans: DataFrame, profile: DataFrame, clicks: DataFrame, timeline: DataFrame | None = None) -> DataFrame:
+    """The gold rows of loans at origination. The ledger's other dates take part in the customer's history, but
+    no features are gathered for them; ``timeline`` has these dates, where a cheaper source than ``loans`` does."""
+    return feature_store(loans.where(F.col("installment_num") == 0), profile, clicks,
+                         timeline=loans.select(*D.KEY) if timeline is None else timeline)
+
+
 def _lazy_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     loans, profile, clicks = silver_tables(spark, sf_dir)
-    gold = feature_store(loans, profile, clicks, keys=customer_date_spine(spark, sf_dir))
+    gold = origination_features(loans, profile, clicks, customer_date_spine(spark, sf_dir))
     return training_table(gold, label_store(delinquency_rows(spark, sf_dir)))
 
 
@@ -157,7 +170,9 @@ def predict_unlabelled_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     from creditpit.plans.layers import write_and_read
 
-    gold = gold_feature_store(spark, sf_dir)
+    loans, profile, clicks = silver_tables(spark, sf_dir)
+    loans = write_and_read(spark, loans, "silver_loan_ledger")
+    gold = write_and_read(spark, origination_features(loans, profile, clicks), "origination_features")
     labels = write_and_read(spark, label_store(delinquency_rows(spark, sf_dir)), "gold_label_store")
     training = write_and_read(spark, training_table(gold, labels), "training_table")
     cols = feature_columns(training)
@@ -204,7 +219,7 @@ def training_dropouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     loans, profile, clicks = silver_tables(spark, sf_dir)
     loans = write_and_read(spark, loans, "silver_loan_ledger")
     labels = write_and_read(spark, label_store(delinquency_rows(spark, sf_dir)), "gold_label_store")
-    return dropout_report(loans, labels, assembled(training_table(feature_store(loans, profile, clicks), labels)))
+    return dropout_report(loans, labels, assembled(training_table(origination_features(loans, profile, clicks), labels)))
 
 
 def risk_bands(scored: DataFrame, bands: int = 10, ranges: int = 128) -> DataFrame:
