@@ -40,7 +40,8 @@ def _training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training table built from the raw tables and persisted once per call."""
     from creditpit.plans.layers import write_and_read
 
-    return write_and_read(spark, _lazy_training(spark, sf_dir), "training_table")
+    gold = _stored_origination(spark, sf_dir)
+    return write_and_read(spark, training_table(gold, label_store(delinquency_rows(spark, sf_dir))), "training_table")
 
 
 def origination_features(loans: DataFrame, profile: DataFrame, clicks: DataFrame, timeline: DataFrame | None = None) -> DataFrame:
@@ -50,6 +51,16 @@ def origination_features(loans: DataFrame, profile: DataFrame, clicks: DataFrame
                          timeline=loans.select(*D.KEY) if timeline is None else timeline)
 
 
+def _stored_origination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Origination features from the raw tables. The loans at origination are stored first, since both the
+    customer-dates and the rows are taken from them; the ledger would be scrubbed and deduplicated for each."""
+    from creditpit.plans.layers import write_and_read
+
+    loans, profile, clicks = silver_tables(spark, sf_dir)
+    opened = write_and_read(spark, loans.where(F.col("installment_num") == 0), "origination_loans")
+    return origination_features(opened, profile, clicks, customer_date_spine(spark, sf_dir))
+
+
 def _lazy_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     loans, profile, clicks = silver_tables(spark, sf_dir)
     gold = origination_features(loans, profile, clicks, customer_date_spine(spark, sf_dir))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from creditpit import defaults as D
 from creditpit.operators.temporal import point_in_time_features, rolling_columns
+from creditpit.plans import layers
 from creditpit.plans.gold import feature_store
-from creditpit.plans.model_check import origination_features
+from creditpit.plans.model_check import origination_features, training_table_query
+from creditpit.sources.tables import table_path
 
 
 def _tables(spark):
@@ -41,3 +45,27 @@ def test_means_are_worked_out_behind_the_join(spark):
     # Scores of customer 1 up to that date: 0 on 1 January and 1 on 1 February; that of 15 January is missing.
     assert (got.fe_1_sum_90d, got.fe_1_avg_90d) == (1.0, 0.5)
     assert set(rolling_columns(D.ACTIVITY_COLUMNS)) <= set(got.asDict())
+
+
+def test_training_table_deduplicates_the_ledger_once(spark, tmp_path, monkeypatch):
+    """Raw tables of one loan, made up for the test."""
+    loan = [{**dict.fromkeys(D.LEDGER_COLUMNS, "10"), D.LOAN: "L1", D.CUSTOMER: "C1", "loan_start_date": "2024-01-01",
+             D.DATE: f"2024-0{m + 1}-01", "installment_num": str(m), "overdue_amt": "0"} for m in (0, 6)]
+    key = {D.CUSTOMER: "C1", D.DATE: "2024-01-01"}
+    raw = {D.LEDGER: loan, D.ATTRIBUTES: [key | dict.fromkeys(D.ATTRIBUTE_COLUMNS, "30")],
+           D.FINANCIALS: [key | dict.fromkeys(D.FINANCIAL_NUMERIC + D.FINANCIAL_TEXT, "5")],
+           D.CLICKSTREAM: [key | dict.fromkeys(D.ACTIVITY_COLUMNS, "2")]}
+    for name, rows in raw.items():
+        schema = ", ".join(f"{c} string" for c in rows[0])
+        spark.createDataFrame([tuple(r.values()) for r in rows], schema).write.parquet(table_path(str(tmp_path), name))
+    plans, write = [], layers.write_and_read
+
+    def noted(spark, df, name, folder=None):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(spark, df, name, folder)
+
+    monkeypatch.setattr(layers, "write_and_read", noted)
+    row = training_table_query(spark, str(tmp_path)).first()
+    assert (row.loan_id, row.Age, row.fe_1_sum_90d, row.label) == ("L1", 30.0, 2.0, 0)
+    by_loan = re.findall(r"Window \[row_number[^\n]*\], \[Customer_ID#\d+, snapshot_date#\d+, loan_id#\d+\]", "\n".join(plans))
+    assert len(by_loan) == 1
