@@ -181,9 +181,7 @@ def predict_unlabelled_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     from creditpit.plans.layers import write_and_read
 
-    loans, profile, clicks = silver_tables(spark, sf_dir)
-    loans = write_and_read(spark, loans, "silver_loan_ledger")
-    gold = write_and_read(spark, origination_features(loans, profile, clicks), "origination_features")
+    gold = write_and_read(spark, _stored_origination(spark, sf_dir), "origination_features")
     labels = write_and_read(spark, label_store(delinquency_rows(spark, sf_dir)), "gold_label_store")
     training = write_and_read(spark, training_table(gold, labels), "training_table")
     cols = feature_columns(training)
