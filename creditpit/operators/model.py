@@ -31,11 +31,7 @@ def feature_columns(df: DataFrame, exclude=D.MODEL_EXCLUDE) -> list[str]:
 
 def assemble_features(df: DataFrame, cols, output: str = "features", keep=()) -> DataFrame:
     """Pack the columns into an ``array<double>``, dropping rows with a null or NaN feature."""
-    ok = F.lit(True)
-    for c in cols:
-        v = F.col(c).cast("double")
-        ok = ok & v.isNotNull() & ~F.isnan(v)
-    return df.where(ok).select(*keep, F.array(*[F.col(c).cast("double") for c in cols]).alias(output))
+    return df.dropna(subset=list(cols)).select(*keep, F.array(*[F.col(c).cast("double") for c in cols]).alias(output))
 
 
 def hash_side(key, test_share: float = D.TEST_SHARE, buckets: int = 10000) -> Column:
@@ -117,21 +113,28 @@ def _ranked_values(counts: DataFrame, buckets: int, accuracy: int) -> DataFrame:
         "column_name", "value", *sides, *[(F.col(f"{s}_before") + F.col(f"{s}_within")).alias(f"{s}_below") for s in sides])
 
 
-def _label_counts() -> list[Column]:
-    return [F.sum("pos").alias("pos"), F.sum("neg").alias("neg")]
+def _counted_labels(long: DataFrame, label: str) -> DataFrame:
+    return long.groupBy("column_name", "value").agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+
+
+def _as_is(rows: DataFrame, name: str) -> DataFrame:
+    return rows
 
 
 def roc_auc_table(df: DataFrame, score_cols, label: str = "label", buckets: int = 128,
-                  accuracy: int = 10000) -> DataFrame:
+                  accuracy: int = 10000, store=_as_is) -> DataFrame:
     """Exact AUC of each score column against a 0/1 label, all columns in one pass.
 
     Returns ``(column_name, n, positives, negatives, auc)``. Rows with a null or NaN score
     (or label) are left out per column; ``auc`` is null when a class is missing. AUC is the
     chance that a positive scores above a negative, ties counting one half.
+
+    The label counts of each value are read three times. ``store(rows, name)`` may keep them as a
+    table and return that; otherwise they are worked out each time.
     """
     cols = list(score_cols)
-    counts = _scored_labels(df, cols, label).groupBy("column_name", "value").agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    counts = store(_counted_labels(_scored_labels(df, cols, label), label), "label_counts")
     return _auc_of_ranks(_ranked_values(counts, buckets, accuracy), cols)
 
 
@@ -148,7 +151,7 @@ def _auc_of_ranks(ranked: DataFrame, cols) -> DataFrame:
 
 
 def auc_intervals(df: DataFrame, score_cols, cluster: str, label: str = "label", confidence: float = 0.95,
-                  buckets: int = 128, accuracy: int = 10000) -> DataFrame:
+                  buckets: int = 128, accuracy: int = 10000, store=_as_is) -> DataFrame:
     """AUC of each score column with its confidence interval, and whether it can be chance.
 
     Adds ``(clusters, std_error, lower, upper, signal)`` to the columns of ``roc_auc_table``. The
@@ -157,23 +160,24 @@ def auc_intervals(df: DataFrame, score_cols, cluster: str, label: str = "label",
     observation and not as thousands. With a key of its own for each row it is the plain DeLong error.
     ``signal`` is ``higher`` or ``lower`` when the interval lies above or below 0.5, else ``chance``.
     With one class or fewer than two clusters a class, the error and all that follows from it is null.
-    Rows with a null cluster form one cluster.
+    Rows with a null cluster form one cluster. ``store`` is that of ``roc_auc_table`` and also keeps the
+    ranks, which the AUC and its error both need.
     """
     cols = list(score_cols)
-    parts = _scored_labels(df.withColumn("_cluster", F.col(cluster)), cols, label, ["_cluster"]).groupBy(
-        "column_name", "value", "_cluster").agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    ranked = _ranked_values(parts.groupBy("column_name", "value").agg(*_label_counts()), buckets, accuracy)
+    counts = store(_counted_labels(_scored_labels(df, cols, label), label), "label_counts")
+    ranked = store(_ranked_values(counts, buckets, accuracy), "label_ranks")
     auc = _auc_of_ranks(ranked, cols)
 
     # How far each row's share of won comparisons lies from the AUC, added up per cluster.
     below = ranked.select("column_name", "value", (F.col("neg_below") + 0.5 * F.col("neg")).alias("lost_to"),
                           (F.col("pos_below") + 0.5 * F.col("pos")).alias("won_by"))
-    placed = parts.join(below, ["column_name", "value"]).join(F.broadcast(auc.where("auc IS NOT NULL")), "column_name")
+    rows = _scored_labels(df.withColumn("_cluster", F.col(cluster)), cols, label, ["_cluster"]).select(
+        "column_name", "value", "_cluster", *[(F.col(label) == side).cast("int").alias(name) for name, side in (("pos", 1), ("neg", 0))])
+    placed = rows.join(below, ["column_name", "value"]).join(F.broadcast(auc.where("auc IS NOT NULL")), "column_name")
     shift_pos = F.col("pos") * (F.col("lost_to") / F.col("negatives") - F.col("auc"))
     shift_neg = F.col("neg") * (1 - F.col("won_by") / F.col("positives") - F.col("auc"))
     per = placed.groupBy("column_name", "_cluster").agg(
-        F.sum(shift_pos).alias("p"), F.sum(shift_neg).alias("q"), *_label_counts())
+        F.sum(shift_pos).alias("p"), F.sum(shift_neg).alias("q"), F.max("pos").alias("pos"), F.max("neg").alias("neg"))
     sums = per.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("clusters"), F.count_if(F.col("pos") > 0).alias("kp"), F.count_if(F.col("neg") > 0).alias("kn"),
         F.sum(F.col("p") * F.col("p")).alias("pp"), F.sum(F.col("q") * F.col("q")).alias("qq"), F.sum(F.col("p") * F.col("q")).alias("pq"))

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from creditpit.operators.model import auc_intervals
+from creditpit.operators.model import auc_intervals, roc_auc_table
 
 
 def _brute(rows):
@@ -64,3 +64,21 @@ def test_missing_class_nulls_and_empty_table(spark):
         got = {r["column_name"]: r for r in auc_intervals(table, ["a", "b"], "customer").collect()}
         assert {c: r["n"] for c, r in got.items()} == counts
         assert all(r["auc"] is r["std_error"] is r["lower"] is r["upper"] is r["signal"] is None for r in got.values())
+
+
+def test_auc_keeps_counts_and_ranks_once(spark):
+    rows = [(f"c{i % 7}", float(i * i % 11), float(i % 3), int(i * 5 % 13 > 6)) for i in range(60)]
+    df = spark.createDataFrame(rows, "who string, a double, b double, label int")
+    kept = []
+
+    def store(part, name):
+        kept.append(name)
+        return spark.createDataFrame(part.collect(), part.schema)
+
+    def rounded(out):
+        return sorted([tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in out.collect()])
+
+    assert rounded(roc_auc_table(df, ["a", "b"], store=store)) == rounded(roc_auc_table(df, ["a", "b"]))
+    assert kept == ["label_counts"]
+    assert rounded(auc_intervals(df, ["a", "b"], "who", store=store)) == rounded(auc_intervals(df, ["a", "b"], "who"))
+    assert kept == ["label_counts", "label_counts", "label_ranks"]
