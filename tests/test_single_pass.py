@@ -10,6 +10,7 @@ from creditpit import defaults as D
 from creditpit.functions import clean_number, clean_numbers, to_double, to_doubles
 from creditpit.operators.model import assemble_features
 from creditpit.plans.gold import feature_store
+from creditpit.plans.model_check import drift_report
 from creditpit.plans.silver import silver_clickstream_table, silver_loans_table
 
 # The JVM interprets methods of this size instead of compiling them.
@@ -67,3 +68,11 @@ def test_columns_read_together_equal_columns_read_alone(spark):
         assert sorted(map(str, map(tuple, alone.collect()))) == sorted(map(str, map(tuple, both.collect())))
     plain = spark.createDataFrame([(x,) for x in texts], "a string").where(to_double("a").isNotNull()).collect()
     assert [r.a for r in plain] == ["12", "-3.5", "+7", "NaN"]
+
+
+def test_drift_report_reads_the_features_once(fixed_plan, capsys):
+    gold = fixed_plan.createDataFrame([("Train", 1.0), ("Train", 3.0), ("OOT", 4.0)], "dataset_split string, x double")
+    report = drift_report(gold)
+    report.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+    assert {r.dataset_split: r.mean_shift for r in report.collect()} == {"Train": None, "OOT": pytest.approx(2 / 2 ** 0.5)}
