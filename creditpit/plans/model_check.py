@@ -30,10 +30,18 @@ from creditpit.plans.gold import (
     customer_date_spine,
     feature_store,
     gold_feature_store,
+    ledger_dates,
     silver_tables,
     training_table,
 )
 from creditpit.plans.labels import delinquency_rows, label_store
+from creditpit.plans.silver import (
+    opened_loans_table,
+    silver_clickstream_table,
+    silver_loans_table,
+    silver_profile_table,
+)
+from creditpit.sources.tables import read_source
 
 CARRY = [D.CUSTOMER, D.LOAN, D.DATE]
 
@@ -42,8 +50,8 @@ def _training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training table built from the raw tables and persisted once per call."""
     from creditpit.plans.layers import write_and_read
 
-    gold = _stored_origination(spark, sf_dir)
-    return write_and_read(spark, training_table(gold, label_store(delinquency_rows(spark, sf_dir))), "training_table")
+    gold = _stored_origination(spark, sf_dir, label_store(delinquency_rows(spark, sf_dir)))
+    return write_and_read(spark, gold, "training_table")
 
 
 def origination_features(loans: DataFrame, profile: DataFrame, clicks: DataFrame, timeline: DataFrame | None = None) -> DataFrame:
@@ -53,14 +61,24 @@ def origination_features(loans: DataFrame, profile: DataFrame, clicks: DataFrame
                          timeline=loans.select(*D.KEY) if timeline is None else timeline)
 
 
-def _stored_origination(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _stored_origination(spark: SparkSession, sf_dir: str, labels: DataFrame | None = None,
+                        loans: DataFrame | None = None) -> DataFrame:
     """Origination features from the raw tables. The loans at origination are stored first, since both the
-    customer-dates and the rows are taken from them; the ledger would be scrubbed and deduplicated for each."""
+    customer-dates and the rows are taken from them; the ledger would be scrubbed and deduplicated for each.
+
+    With ``labels`` this is the training table: only labelled loans, with their label as the last column. The
+    labels join the narrow ledger rows, so that finished features aren't shuffled once more for them.
+    ``loans`` is the silver ledger, where it is stored already."""
     from creditpit.plans.layers import write_and_read
 
-    loans, profile, clicks = silver_tables(spark, sf_dir)
-    opened = write_and_read(spark, loans.where(F.col("installment_num") == 0), "origination_loans")
-    return origination_features(opened, profile, clicks, customer_date_spine(spark, sf_dir))
+    opened = opened_loans_table(read_source(spark, sf_dir, D.LEDGER)) if loans is None else loans.where("installment_num = 0")
+    if labels is not None:
+        opened = training_table(opened, labels)
+    opened = write_and_read(spark, opened, "origination_loans")
+    profile = silver_profile_table(read_source(spark, sf_dir, D.ATTRIBUTES), read_source(spark, sf_dir, D.FINANCIALS))
+    clicks = silver_clickstream_table(read_source(spark, sf_dir, D.CLICKSTREAM), within=D.CUSTOMER)
+    gold = origination_features(opened, profile, clicks, ledger_dates(spark, sf_dir))
+    return gold if labels is None else gold.select(*[c for c in gold.columns if c != "label"], "label")
 
 
 def _lazy_training(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,10 +245,9 @@ def training_dropouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where loans are lost between the ledger and the model's training rows, with their default rates."""
     from creditpit.plans.layers import write_and_read
 
-    loans, profile, clicks = silver_tables(spark, sf_dir)
-    loans = write_and_read(spark, loans, "silver_loan_ledger")
+    loans = write_and_read(spark, silver_loans_table(read_source(spark, sf_dir, D.LEDGER)), "silver_loan_ledger")
     labels = write_and_read(spark, label_store(delinquency_rows(spark, sf_dir)), "gold_label_store")
-    return dropout_report(loans, labels, assembled(training_table(origination_features(loans, profile, clicks), labels)))
+    return dropout_report(loans, labels, assembled(_stored_origination(spark, sf_dir, labels, loans)))
 
 
 def risk_bands(scored: DataFrame, bands: int = 10, ranges: int = 128) -> DataFrame:

@@ -7,10 +7,11 @@ import re
 from pyspark.sql import functions as F
 
 from creditpit import defaults as D
-from creditpit.operators.temporal import point_in_time_features, rolling_columns
+from creditpit.operators.temporal import point_in_time_features, rolling_aggregates, rolling_columns
 from creditpit.plans import layers
 from creditpit.plans.gold import feature_store
 from creditpit.plans.model_check import origination_features, training_table_query
+from creditpit.plans.silver import opened_loans_table, silver_clickstream_table, silver_loans_table
 from creditpit.sources.tables import table_path
 
 
@@ -69,3 +70,41 @@ def test_training_table_deduplicates_the_ledger_once(spark, tmp_path, monkeypatc
     assert (row.loan_id, row.Age, row.fe_1_sum_90d, row.label) == ("L1", 30.0, 2.0, 0)
     by_loan = re.findall(r"Window \[row_number[^\n]*\], \[Customer_ID#\d+, snapshot_date#\d+, loan_id#\d+\]", "\n".join(plans))
     assert len(by_loan) == 1
+
+
+def test_opened_loans_are_those_of_the_silver_ledger(spark):
+    """Rows that share a key and differ in one column, made up for the test: a later instalment may be the one kept."""
+    base = dict.fromkeys(D.LEDGER_COLUMNS, "10") | {D.CUSTOMER: "C1", D.DATE: "2024-01-01", "loan_start_date": "2024-01-01"}
+    changes = [{"installment_num": x, "loan_amt": amount, "tenure": tenure, "loan_start_date": start}
+               for x in ("0", "-0", "1", "-1", None) for amount in ("5", None) for tenure in ("9", "10") for start in ("2024-01-01", None)]
+    rows = [base | {D.LOAN: f"L{i}-{j}"} | c for i, a in enumerate(changes) for j, b in enumerate(changes) for c in (a, b)]
+    raw = spark.createDataFrame([tuple(r[c] for c in D.LEDGER_COLUMNS) for r in rows], ", ".join(f"{c} string" for c in D.LEDGER_COLUMNS))
+    want = silver_loans_table(raw).where("installment_num = 0")
+    got = opened_loans_table(raw)
+    assert got.columns == want.columns and 0 < want.count() < len(changes) ** 2
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_clickstream_is_shuffled_once_for_its_trailing_sums(spark):
+    """Two readings of one date, made up for the test."""
+    days = ["2024-01-01", "2024-01-01", "2024-03-31", "2024-04-01"]
+    raw = spark.createDataFrame([("C1", day, *[str(i + 1)] * 20) for i, day in enumerate(days)],
+                                ", ".join(f"{c} string" for c in (*D.KEY, *D.ACTIVITY_COLUMNS)))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rolled = rolling_aggregates(silver_clickstream_table(raw, within=D.CUSTOMER))
+        plan = rolled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    assert sorted((str(r[D.DATE]), r.fe_1_sum_90d, r.fe_1_avg_90d) for r in rolled.collect()) == [
+        ("2024-01-01", 1.0, 1.0), ("2024-03-31", 4.0, 2.0), ("2024-04-01", 7.0, 3.5)]
+
+
+def test_repeated_timeline_dates_change_nothing(spark):
+    loans, profile, clicks = _tables(spark)
+    dates = loans.select(*D.KEY)
+    keys = loans.where("installment_num = 0").select(*D.KEY).distinct()
+    once, often = (point_in_time_features(keys, profile, clicks, timeline=t) for t in (dates.distinct(), dates.union(dates)))
+    assert sorted(map(str, once.collect())) == sorted(map(str, often.collect()))
