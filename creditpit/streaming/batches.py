@@ -28,15 +28,16 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("long"))
 
 
-def smallest_rows(spark: SparkSession, path: str, keys, order_by) -> DataFrame:
-    """One row per key: the smallest by ``order_by``, in whichever batch it came."""
-    return dedupe(read_batches(spark, path).drop(BATCH), keys, order_by)
+def smallest_rows(spark: SparkSession, path: str, keys, order_by, within=None) -> DataFrame:
+    """One row per key: the smallest by ``order_by``, in whichever batch it came. ``within`` is that of ``dedupe``."""
+    return dedupe(read_batches(spark, path).drop(BATCH), keys, order_by, within)
 
 
-def newest_rows(spark: SparkSession, path: str, keys) -> DataFrame:
-    """One row per key: that of the latest batch that wrote the key."""
+def newest_rows(spark: SparkSession, path: str, keys, within=None) -> DataFrame:
+    """One row per key: that of the latest batch that wrote the key. ``within`` is that of ``dedupe``; it saves
+    a sort before the shuffle, which finds nothing to drop where each batch has a key only once."""
     aged = read_batches(spark, path).withColumn(BATCH, -F.col(BATCH))
-    return dedupe(aged, keys, [BATCH]).drop(BATCH)
+    return dedupe(aged, keys, [BATCH], within).drop(BATCH)
 
 
 def compact(merged: DataFrame, new_path: str) -> None:

@@ -97,7 +97,7 @@ def rolling_activity_stream(stream: DataFrame, silver_path: str, rolling_path: s
         span = own.groupBy(D.CUSTOMER).agg(F.min(D.DATE).alias("_t0"), F.max(D.DATE).alias("_t1"))
         lo, hi = own.agg(F.min(D.DATE), F.max(D.DATE)).first()
         # The batch's reach is a plain filter on dates, which the scan uses to skip row groups.
-        activity = smallest_rows(spark, silver_path, D.KEY, D.ACTIVITY_COLUMNS).where(
+        activity = smallest_rows(spark, silver_path, D.KEY, D.ACTIVITY_COLUMNS, within=D.CUSTOMER).where(
             F.col(D.DATE).between(F.date_sub(F.lit(lo).cast("date"), days), F.date_add(F.lit(hi).cast("date"), days)))
         context = activity.join(span, D.CUSTOMER).where(
             F.col(D.DATE).between(F.date_sub("_t0", days), F.date_add("_t1", days)))
@@ -110,7 +110,7 @@ def rolling_activity_stream(stream: DataFrame, silver_path: str, rolling_path: s
 
 def streamed_rolling(spark: SparkSession, rolling_path: str) -> DataFrame:
     """The trailing-window aggregates streamed so far, one row per activity date."""
-    return newest_rows(spark, rolling_path, D.KEY)
+    return newest_rows(spark, rolling_path, D.KEY, within=D.CUSTOMER)
 
 
 def quality_rule_rows(attributes: DataFrame, financials: DataFrame) -> DataFrame:

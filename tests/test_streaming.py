@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from creditpit import defaults as D
 from creditpit.streaming import jobs
-from creditpit.streaming.batches import compact, write_batch
+from creditpit.streaming.batches import compact, newest_rows, smallest_rows, write_batch
 
 LEDGER_SCHEMA = ", ".join(f"{c} string" for c in D.LEDGER_COLUMNS)
 
@@ -143,3 +143,19 @@ def test_quality_counts_are_stored_when_the_batch_is_too_large_to_broadcast(spar
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     got = {r.rule: (r.bad_rows, r.total_rows) for r in spark.read.parquet(f"{root}/report").collect()}
     assert got == {"age_out_of_range": (1, 1), "num_of_loan_out_of_range": (0, 1), "income_missing_or_negative": (0, 1)}
+
+
+def test_batches_are_merged_and_grouped_by_customer_in_one_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="creditpit-batches-")
+    for batch, value in enumerate((1, 2)):
+        write_batch(spark.createDataFrame([("C1", "a", value), ("C1", f"only{batch}", value)], "Customer_ID string, day string, v int"), root, batch)
+    keys = [D.CUSTOMER, "day"]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for merged, kept in ((newest_rows(spark, root, keys, within=D.CUSTOMER), 2), (smallest_rows(spark, root, keys, ["v"], within=D.CUSTOMER), 1)):
+            total = merged.groupBy(D.CUSTOMER).sum("v")
+            assert total._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+            assert sorted((r.day, r.v) for r in merged.collect()) == [("a", kept), ("only0", 1), ("only1", 2)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
